@@ -40,7 +40,7 @@ def idhc_30day_column(df: DataFrame, days: int = 30) -> DataFrame:
     return (df.withColumn("_idhc_sum", total).withColumn("n_days", n.cast("int"))
             .withColumn("idhc_raw_h", F.when(F.col("n_days") > 0, F.col("_idhc_sum")))
             .withColumn("idhc_30j", N.units_to_decimal(
-                F.greatest(F.col("idhc_raw_h"), F.lit(0)), 2, 8))
+                N.clamp(F.col("idhc_raw_h"), 0, None), 2, 8))
             .drop("_deficit", "_idhc_sum"))
 
 

@@ -268,3 +268,200 @@ def alert_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert type of every notified station-day."""
     return FA.station_day_alerts(Star(spark, data_dir).notifications.clean)
+
+
+# ----------------------------------------------------------------------------- notifications
+
+
+def rain_severity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications whose reported severity disagrees with the notified amount."""
+    n = Star(spark, data_dir).notifications.clean.where(F.col("precip_mm").isNotNull())
+    expected = K.rain_severity(F.col("precip_mm"))
+    return n.where(F.col("severity_index").isNull() | (F.col("severity_index") != expected)).select(
+        "station_code", "notif_date", "precip_mm", "severity_index",
+        expected.alias("expected_severity"), K.rain_type(F.col("precip_mm")).alias("expected_type"))
+
+
+def alert_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard alert text of each notified station-day."""
+    n = Star(spark, data_dir).notifications.clean.where(F.col("precip_mm").isNotNull())
+    msg = K.alert_message(K.rain_severity(F.col("precip_mm")), F.col("precip_mm"))
+    return n.select("station_code", "notif_date", msg.alias("alert_msg"))
+
+
+def rain_feeds_reconcile(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """Notified rain against measured rain for every notified station-day."""
+    star = Star(spark, data_dir)
+    n = star.notifications.clean.select(F.col("station_code").alias("station_id"),
+                                        F.col("notif_date").alias("obs_date"),
+                                        F.col("precip_mm").alias("rain_notified"))
+    o = star.days.select("station_id", "obs_date",
+                         F.col("precipitations_jour").alias("rain_observed"),
+                         F.lit(True).alias("_present"))
+    df = n.join(o, ["station_id", "obs_date"], "left")
+    a, b = F.col("rain_notified"), F.col("rain_observed")
+    status = (F.when(F.col("_present").isNull(), F.lit("no_observation"))
+              .when(a.isNull() | b.isNull(), F.lit("unknown"))
+              .when(F.abs(N.hundredths(a) - N.hundredths(b)) <= int(round(tolerance * 100)),
+                    F.lit("agree"))
+              .otherwise(F.lit("disagree")))
+    return df.select("station_id", "obs_date", "rain_notified", "rain_observed",
+                     status.alias("status"))
+
+
+# ----------------------------------------------------------------------------- quality
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted station-days breaking the fact's rules, one row per broken rule."""
+    from aridlake.operators import quality as Q
+    return Q.constraint_violations(Star(spark, data_dir).observations_kept.clean)
+
+
+def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NOT NULL and length violations of current station rows."""
+    from aridlake.operators import quality as Q
+    from aridlake.operators.ingest import current_station_versions
+    return Q.column_violations(current_station_versions(Star(spark, data_dir).feeds.registry))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys occurring more than once in the raw feeds."""
+    from aridlake.operators import quality as Q
+    f = Star(spark, data_dir).feeds
+    return Q.duplicate_keys(f.observations, f.readings, f.notifications, f.registry)
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed station ids with no registry station."""
+    from aridlake.operators import quality as Q
+    f = Star(spark, data_dir).feeds
+    return Q.orphan_facts(f.observations, f.readings, f.notifications, f.registry)
+
+
+def verify_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored KPIs out of range or disagreeing with their formula."""
+    from aridlake.operators import quality as Q
+    return Q.verify_kpis(Star(spark, data_dir).facts)
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows missing their calendar, station or region."""
+    from aridlake.operators import quality as Q
+    star = Star(spark, data_dir)
+    return Q.integrity_report(star.facts, star.calendar, star.station_dim, star.region_dim)
+
+
+def region_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station zones missing from the region list."""
+    from aridlake.operators import quality as Q
+    star = Star(spark, data_dir)
+    return Q.region_coverage(star.current, star.feeds.zones)
+
+
+# ----------------------------------------------------------------------------- readings
+
+
+def readings_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings rolled up to station-days."""
+    from aridlake.operators import readings as RD
+    return RD.daily_rollup(Star(spark, data_dir).readings.clean)
+
+
+def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours covered and missing per station-day."""
+    from aridlake.operators import readings as RD
+    return RD.completeness(Star(spark, data_dir).readings.clean)
+
+
+def readings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings and worst delay per station-day."""
+    from aridlake.operators import readings as RD
+    return RD.late_arrivals(Star(spark, data_dir).feeds.readings)
+
+
+def station_reading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading volume, share and re-sends per station in the raw feed."""
+    from aridlake.operators import readings as RD
+    return RD.station_volume(Star(spark, data_dir).feeds.readings)
+
+
+def stations_reporting_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per day."""
+    from aridlake.operators import readings as RD
+    return RD.stations_reporting(Star(spark, data_dir).readings.clean)
+
+
+def zone_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate temperature quantiles per zone and month."""
+    from aridlake.operators import readings as RD
+    star = Star(spark, data_dir)
+    return RD.zone_quantiles(star.readings.clean, star.current)
+
+
+def readings_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
+    """Fixed-size uniform sample of clean readings."""
+    from aridlake.operators import readings as RD
+    return RD.sample(Star(spark, data_dir).readings.clean, n, seed)
+
+
+def readings_observations_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor daily maximum against the submitted station-day maximum."""
+    from aridlake.operators import readings as RD
+    star = Star(spark, data_dir)
+    return RD.reconcile_with_observations(RD.daily_rollup(star.readings.clean), star.days)
+
+
+# ----------------------------------------------------------------------------- series
+
+
+def heatwave_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least three consecutive days above 40 °C."""
+    t = F.col("temperature_max")
+    out = TS.episodes(Star(spark, data_dir).days, t > 40, 3, {
+        "peak_temp": F.max(t).cast("decimal(5,2)"),
+        "alert_days": F.count_if(t > 45).cast("int")})
+    return out.select("station_id", "start_date", "end_date", "n_days", "peak_temp", "alert_days")
+
+
+def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of more than ten consecutive rainless days, with the station's zone."""
+    star = Star(spark, data_dir)
+    e_h = N.hundredths(F.col("et0_mm"))
+    out = TS.episodes(star.days, F.col("precipitations_jour") == 0, 11, {
+        "_et0_h": F.sum(e_h), "_et0_n": F.count(e_h)})
+    zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
+    from aridlake.operators.joins import lookup_join
+    out = lookup_join(out, zones, out["station_id"] == zones["_sid"], "left")
+    return out.select(
+        "station_id", "zone_geo", "start_date", "end_date", "n_days",
+        (F.col("n_days") > 20).alias("severe"),
+        F.when(F.col("_et0_n") > 0, N.units_to_decimal(F.col("_et0_h"), 2, 8)).alias("et0_total"))
+
+
+def replace_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-range maximum temperatures replaced by the prior seven-day mean."""
+    return TS.replace_outliers(Star(spark, data_dir).observations_kept.clean)
+
+
+def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing maximum temperature and humidity imputed by the zone-season mean."""
+    from aridlake.functions import calendar as C
+    from aridlake.operators.joins import lookup_join
+    star = Star(spark, data_dir)
+    zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
+    df = lookup_join(star.days, zones, star.days["station_id"] == zones["_sid"], "left")
+    df = df.withColumn("_season", C.season(F.col("obs_date")))
+    t_h, h_h = N.hundredths(F.col("temperature_max")), N.hundredths(F.col("humidite_moyenne"))
+    means = (df.where(F.col("zone_geo").isNotNull()).groupBy("zone_geo", "_season")
+             .agg(N.exact_mean_agg(t_h, 1, 5).alias("_mt"), N.exact_mean_agg(h_h, 1, 5).alias("_mh"))
+             .withColumnRenamed("zone_geo", "_z").withColumnRenamed("_season", "_s"))
+    df = lookup_join(df, means, (df["zone_geo"] == means["_z"]) & (df["_season"] == means["_s"]),
+                     "left")
+    t, h = F.col("temperature_max"), F.col("humidite_moyenne")
+    return df.select(
+        "station_id", "obs_date",
+        F.coalesce(N.to_decimal(t, 5, 2), F.col("_mt").cast("decimal(5,2)")).alias("temperature_max"),
+        F.coalesce(N.to_decimal(h, 5, 2), F.col("_mh").cast("decimal(5,2)")).alias("humidite_moyenne"),
+        (t.isNull() & F.col("_mt").isNotNull()).alias("imputed_temp"),
+        (h.isNull() & F.col("_mh").isNotNull()).alias("imputed_hum"))
