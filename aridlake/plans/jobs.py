@@ -465,3 +465,157 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(N.to_decimal(h, 5, 2), F.col("_mh").cast("decimal(5,2)")).alias("humidite_moyenne"),
         (t.isNull() & F.col("_mt").isNotNull()).alias("imputed_temp"),
         (h.isNull() & F.col("_mh").isNotNull()).alias("imputed_hum"))
+
+
+# ----------------------------------------------------------------------------- publishing jobs
+#
+# These jobs write tables. Each run writes under a fresh folder of the shared
+# checkpoint root (``spark.checkpoint.dir``), so runs never collide.
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full batch load into a fresh warehouse; rows written per table."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    return W.warehouse_load(spark, data_dir, run_folder(spark, "warehouse"))
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice into the same warehouse and compare every table."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    return W.warehouse_reload(spark, data_dir, run_folder(spark, "warehouse"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute and overwrite the dashboard snapshot (refused on a repeated key)."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    path = run_folder(spark, "dashboard") + "/mv_dashboard_kpis"
+    snap = W.dashboard_refresh(spark, Star(spark, data_dir).dashboard, path)
+    return snap.select(*W.REFRESH_COLUMNS)
+
+
+def dashboard_refresh_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard snapshot as a new version and switch readers at once."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    from aridlake.sources.storage import VersionedTable
+    table = VersionedTable(spark, run_folder(spark, "dashboard") + "/mv_dashboard_kpis")
+    snap = W.dashboard_refresh_concurrent(spark, Star(spark, data_dir).dashboard, table)
+    return snap.select(*W.REFRESH_COLUMNS)
+
+
+def _default_cutoff(star: Star, days: int = 30):
+    """Default cutoff of the incremental jobs: the last submission minus ``days`` days."""
+    import datetime as dt
+    last = star.feeds.observations.agg(F.max("submitted_at")).first()[0]
+    return last - dt.timedelta(days=days)
+
+
+def fact_incremental_append(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Store the fact as of ``cutoff``, then append the station-days that arrived after."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    star = Star(spark, data_dir)
+    cutoff = cutoff or _default_cutoff(star)
+    path = run_folder(spark, "fact") + "/fait_releves_climatiques"
+    obs = star.feeds.observations.where(F.col("submitted_at") <= F.lit(cutoff))
+    stored = W._with_month(W._facts_for(star, obs, number=True), "obs_date")
+    stored.write.mode("errorifexists").partitionBy("annee", "mois").parquet(path)
+    return W.fact_incremental_append(spark, star, path)
+
+
+def fact_merge_resubmissions(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Store the fact as of ``cutoff``, then merge in all later submissions."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    from aridlake.sources.storage import VersionedTable
+    star = Star(spark, data_dir)
+    cutoff = cutoff or _default_cutoff(star)
+    table = VersionedTable(spark, run_folder(spark, "fact") + "/fait_releves_climatiques")
+    W.store_facts_as_of(spark, star, cutoff, table)
+    return W.fact_merge_resubmissions(spark, star, table)
+
+
+def kpi_report_pack(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The five standing KPI reports published from one fact snapshot."""
+    from aridlake.plans import warehouse as W
+    from aridlake.session import run_folder
+    return W.kpi_report_pack(spark, Star(spark, data_dir), run_folder(spark, "reports"), as_of)
+
+
+def dimension_load_if_empty(spark: SparkSession, data_dir: str, stored_path: str | None = None
+                            ) -> DataFrame:
+    """Reuse the stored station table if it has rows, else store the fresh dimension."""
+    from aridlake.session import run_folder
+    from aridlake.sources.storage import VersionedTable
+    path = stored_path or (run_folder(spark, "dimensions") + "/dim_station")
+    table = VersionedTable(spark, path)
+    stored = table.read()
+    if stored is None or stored.isEmpty():
+        stored = table.publish(Star(spark, data_dir).station_dim)
+    return stored.select("id_station", "code_station", "nom_station", "zone_geo")
+
+
+# ----------------------------------------------------------------------------- exports
+
+
+def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four star tables as CSV folders and check each round trip."""
+    from aridlake.session import run_folder
+    from aridlake.sources import exports as E
+    star = Star(spark, data_dir)
+    root = run_folder(spark, "csv_export")
+    tables = [("dim_temps", star.calendar), ("dim_station", star.station_dim),
+              ("dim_region", star.region_dim), ("fait_releves_climatiques", star.facts)]
+    rows = []
+    for name, df in tables:
+        path = f"{root}/{name}"
+        E.write_csv(df, path)
+        back = E.read_csv(spark, path, df.schema)
+        if E.round_trip_differences(df, back) != 0:
+            raise ValueError(f"CSV round trip of {name} differs from its source")
+        rows.append((name, ",".join(df.columns), int(back.count())))
+    return spark.createDataFrame(rows, "table_name string, header string, row_count bigint")
+
+
+def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day facts in the legacy readings-feed layout, written as CSV."""
+    from aridlake.session import run_folder
+    from aridlake.sources import exports as E
+    df = Star(spark, data_dir).facts.select(
+        F.date_format(F.to_timestamp_ntz(F.col("obs_date").cast("string")),
+                      "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+        F.col("station_id").alias("st_id"),
+        F.col("temperature_max").cast("double").alias("temp_c"),
+        F.col("humidite_moyenne").cast("double").alias("hum_pct"),
+        F.col("wind_speed_max").cast("double").alias("wind_speed"))
+    E.write_csv(df, run_folder(spark, "readings_export"))
+    return df
+
+
+def notifications_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One normalised notification per station-day, written as JSON Lines."""
+    from aridlake.session import run_folder
+    from aridlake.sources import exports as E
+    n = Star(spark, data_dir).notifications.clean.where(F.col("precip_mm").isNotNull())
+    rain = F.col("precip_mm")
+    severity = K.rain_severity(rain)
+    df = n.select(F.date_format("notif_date", "yyyy-MM-dd").alias("date"), "station_code",
+                  "precip_mm", K.rain_type(rain).alias("type_precip"),
+                  severity.alias("severity_index"), K.alert_message(severity, rain).alias("alert_msg"))
+    E.write_json_lines(df, run_folder(spark, "notifications_export"))
+    return df
+
+
+def station_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station dimension in the station-master layout, written as CSV."""
+    from aridlake.session import run_folder
+    from aridlake.sources import exports as E
+    df = Star(spark, data_dir).station_dim.select(
+        F.col("id_station").alias("ID_Station"), F.col("nom_station").alias("Nom_Station"),
+        F.col("ville").alias("Ville"), F.col("altitude").alias("Altitude"),
+        F.col("zone_geo").alias("Zone_Geo"), F.col("capteur_type").alias("Capteur_Type"))
+    E.write_csv(df, run_folder(spark, "station_master_export"))
+    return df
