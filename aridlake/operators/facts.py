@@ -93,13 +93,16 @@ def station_day_facts(days: DataFrame, current: DataFrame, zones: DataFrame,
     ``days``: observations_ingest rows; ``current``: current stations;
     ``notifications``: ingested notifications (for the alert link).
     """
-    df = with_station_day_kpis(days, heat_threshold)
-    regions = region_ids(current.select("station_id", "zone_geo"), zones)
-    df = lookup_join(df, regions, "station_id", "left")
+    # Both ingests leave their rows hash-partitioned by (station, date), so the
+    # alert link is joined before the per-station windows, without a shuffle.
     alerts = station_day_alerts(notifications).select(
         F.col("station_code").alias("_sc"), F.col("notif_date").alias("_nd"), "id_alerte")
-    df = lookup_join(df, alerts, (df["station_id"] == alerts["_sc"]) & (df["obs_date"] == alerts["_nd"]),
-                     "left")
+    df = lookup_join(days, alerts,
+                     (days["station_id"] == alerts["_sc"]) & (days["obs_date"] == alerts["_nd"]),
+                     "left").drop("_sc", "_nd")
+    df = with_station_day_kpis(df, heat_threshold)
+    regions = region_ids(current.select("station_id", "zone_geo"), zones)
+    df = lookup_join(df, regions, "station_id", "left")
     df = df.withColumn("id_temps", calendar_id(F.col("obs_date"), calendar_start))
     df = df.withColumn("id_region", F.coalesce(F.col("id_region"), F.lit(1)).cast("int"))
     typed = {c: N.to_decimal(F.col(c), t.precision, t.scale) for c, t in FACT_DECIMALS.items()}
