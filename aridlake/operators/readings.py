@@ -97,8 +97,9 @@ def stations_reporting(readings: DataFrame, exact_below: int = 100, rsd: float =
                                     F.count(F.lit(1)).alias("n_readings"))
     small_days = est.where(F.col("_approx") <= exact_below * 2).select(
         F.col("reading_date").alias("_d"))
+    # One row per calendar day at most: bounded by the date span, safe to broadcast.
     pairs = (readings.select(F.to_date("reading_ts").alias("_d"), "st_id")
-             .join(small_days, "_d", "left_semi").distinct())
+             .join(F.broadcast(small_days), "_d", "left_semi").distinct())
     exact = pairs.groupBy("_d").agg(F.count(F.lit(1)).alias("_exact"))
     out = est.join(exact, est["reading_date"] == exact["_d"], "left")
     return out.select("reading_date",
@@ -106,12 +107,13 @@ def stations_reporting(readings: DataFrame, exact_below: int = 100, rsd: float =
                       "n_readings")
 
 
-def zone_quantiles(readings: DataFrame, current: DataFrame, accuracy: int = 10000) -> DataFrame:
+def zone_quantiles(readings: DataFrame, current: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, p90 and p99 of hourly temperature per zone and month.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group with
-    rank error about 1/accuracy, so a zone holding a third of the readings is
-    summarised map-side instead of being sorted in one task.
+    rank error at most n/accuracy (0.1 % by default, ten times inside a 1 %
+    rank bound), so a zone holding a third of the readings is summarised
+    map-side instead of being sorted in one task.
     """
     zones = current.select(F.col("station_id").alias("_sid"), "zone_geo")
     df = lookup_join(readings.where(F.col("temp_c").isNotNull()), zones,

@@ -179,12 +179,12 @@ def clamp_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dashboard labels of every station-day."""
-    return R.station_day_status(Star(spark, data_dir).facts)
+    return R.station_day_status(Star(spark, data_dir).report_facts)
 
 
 def risk_trend_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day moving mean of each station's risk score and its weekly change."""
-    return TS.risk_trend(Star(spark, data_dir).facts)
+    return TS.risk_trend(Star(spark, data_dir).report_facts)
 
 
 # ----------------------------------------------------------------------------- reports
@@ -198,7 +198,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priority list of every station-day, most urgent first."""
     star = Star(spark, data_dir)
-    return R.alert_priorities(star.facts, star.station_dim, star.alert_dim)
+    return R.alert_priorities(star.report_facts, star.station_dim, star.alert_dim)
 
 
 def urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def dashboard_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-line KPI summary of the whole fact."""
-    return R.kpi_summary(Star(spark, data_dir).facts)
+    return R.kpi_summary(Star(spark, data_dir).report_facts)
 
 
 def zone_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def station_risk_ranking(spark: SparkSession, data_dir: str, as_of=None) -> Data
 def alert_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI 4: alert frequency by zone, month and severity."""
     star = Star(spark, data_dir)
-    return R.alert_frequency(star.facts, star.current, star.alert_dim)
+    return R.alert_frequency(star.report_facts, star.current, star.alert_dim)
 
 
 def station_day_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,14 +342,15 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored KPIs out of range or disagreeing with their formula."""
     from aridlake.operators import quality as Q
-    return Q.verify_kpis(Star(spark, data_dir).facts)
+    return Q.verify_kpis(Star(spark, data_dir).report_facts)
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows missing their calendar, station or region."""
     from aridlake.operators import quality as Q
     star = Star(spark, data_dir)
-    return Q.integrity_report(star.facts, star.calendar, star.station_dim, star.region_dim)
+    return Q.integrity_report(star.report_facts, star.calendar, star.station_dim,
+                              star.region_dim)
 
 
 def region_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,7 +585,7 @@ def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day facts in the legacy readings-feed layout, written as CSV."""
     from aridlake.session import run_folder
     from aridlake.sources import exports as E
-    df = Star(spark, data_dir).facts.select(
+    df = Star(spark, data_dir).report_facts.select(
         F.date_format(F.to_timestamp_ntz(F.col("obs_date").cast("string")),
                       "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         F.col("station_id").alias("st_id"),

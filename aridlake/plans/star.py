@@ -96,6 +96,14 @@ class Star:
                                     self.notifications.clean, self.span[0],
                                     heat_threshold=self.heat_threshold)
 
+    @cached_property
+    def report_facts(self) -> DataFrame:
+        """The fact without ``id_releve``: reports never read the surrogate id, and
+        numbering costs a shuffle by date plus an offset join."""
+        return FA.station_day_facts(self.days, self.current, self.feeds.zones,
+                                    self.notifications.clean, self.span[0],
+                                    heat_threshold=self.heat_threshold, number=False)
+
     @cached_property
     def kpis(self) -> DataFrame:
         """Clean station-days with their KPI columns (no keys, no numbering)."""
@@ -103,12 +111,14 @@ class Star:
 
     @cached_property
     def facts_with_station(self) -> DataFrame:
-        return R._with_station(self.facts, self.station_dim)
+        return R._with_station(self.report_facts, self.station_dim)
 
     @cached_property
     def dashboard(self) -> DataFrame:
-        return R.dashboard_kpis(self.facts, self.station_dim, self.region_dim, self.alert_dim)
+        return R.dashboard_kpis(self.report_facts, self.station_dim, self.region_dim,
+                                self.alert_dim)
 
     @cached_property
     def priorities(self) -> DataFrame:
-        return R.alert_priorities(self.facts, self.station_dim, self.alert_dim, ordered=False)
+        return R.alert_priorities(self.report_facts, self.station_dim, self.alert_dim,
+                                  ordered=False)

@@ -22,6 +22,7 @@ from aridlake.operators import reports as R
 from aridlake.operators.joins import lookup_join
 from aridlake.plans.star import Star
 from aridlake.schemas import DASHBOARD_COLUMNS, FACT_COLUMNS
+from aridlake.sources import storage
 from aridlake.sources.storage import VersionedTable
 
 TABLES = ["dim_temps", "dim_station", "dim_region", "dim_alerte",
@@ -199,7 +200,9 @@ def dashboard_refresh(spark: SparkSession, dashboard: DataFrame, path: str) -> D
     try:
         _refuse_repeated_keys(dashboard)
     except LoadRefused:
-        return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
+        if storage.exists(spark, path):
+            return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
+        return spark.createDataFrame([], dashboard.schema).select(*DASHBOARD_COLUMNS)
     (dashboard.write.mode("overwrite").partitionBy("annee", "mois").parquet(path))
     return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
 
@@ -215,7 +218,8 @@ def dashboard_refresh_concurrent(spark: SparkSession, dashboard: DataFrame,
         table.publish(dashboard, partition_by=["annee", "mois"], validate=_refuse_repeated_keys)
     except LoadRefused:
         pass
-    return table.read()
+    current = table.read()
+    return current if current is not None else spark.createDataFrame([], dashboard.schema)
 
 
 # ------------------------------------------------------------------------ incremental loads
