@@ -23,41 +23,68 @@ from aridlake.plans.star import Star
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current station table: one cleaned row per station, latest version winning."""
-    return Star(spark, data_dir).current
+    """Merge the station master export into the stored station table (latest version wins)."""
+    from aridlake.plans.tables import merge_stations
+    from aridlake.session import run_folder
+    return merge_stations(Star(spark, data_dir).current, run_folder(spark, "stations") + "/current")
 
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean reading per (station, time stamp)."""
-    return Star(spark, data_dir).readings.clean
+    """Store one clean reading per (station, time stamp), partitioned by reading date."""
+    from aridlake.plans.tables import publish_ingest
+    from aridlake.session import run_folder
+    return publish_ingest(spark, Star(spark, data_dir).readings,
+                          run_folder(spark, "readings") + "/readings_clean",
+                          "reading_ts", "reading_date")
 
 
 def notifications_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One normalised rain notification per (station, day)."""
-    return Star(spark, data_dir).notifications.clean
+    """Store one normalised rain notification per (station, day)."""
+    from aridlake.plans.tables import publish_ingest
+    from aridlake.session import run_folder
+    return publish_ingest(spark, Star(spark, data_dir).notifications,
+                          run_folder(spark, "notifications") + "/notifications_clean",
+                          "notif_date", "day")
 
 
 def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean station-day per (station, date)."""
-    return Star(spark, data_dir).days
+    """Store one clean station-day per (station, date)."""
+    from aridlake.plans.tables import publish_ingest
+    from aridlake.session import run_folder
+    return publish_ingest(spark, Star(spark, data_dir).observations,
+                          run_folder(spark, "observations") + "/station_days",
+                          "obs_date", "day")
 
 
 # ----------------------------------------------------------------------------- dimensions
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar over the observed span."""
-    return Star(spark, data_dir).calendar
+    """Calendar over the observed span, replacing the stored calendar."""
+    from aridlake.plans.tables import overwrite_table
+    from aridlake.session import run_folder
+    return overwrite_table(Star(spark, data_dir).calendar, run_folder(spark, "dims") + "/dim_temps")
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station dimension with standardised codes and names."""
-    return Star(spark, data_dir).station_dim
+    """Station dimension with standardised codes, replacing the stored one; zone-less
+    stations go to quarantine."""
+    from aridlake.plans.tables import overwrite_table
+    from aridlake.session import run_folder
+    stations = Star(spark, data_dir).stations
+    root = run_folder(spark, "dims")
+    stations.quarantine.write.mode("overwrite").parquet(root + "/dim_station_quarantine")
+    return overwrite_table(stations.clean, root + "/dim_station")
 
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region dimension loaded from the zone list."""
-    return Star(spark, data_dir).region_dim
+    """Region dimension from the zone list, loaded only into an empty region table."""
+    from aridlake.plans.tables import load_if_empty
+    from aridlake.session import run_folder
+    regions = Star(spark, data_dir).regions
+    root = run_folder(spark, "dims")
+    regions.quarantine.write.mode("overwrite").parquet(root + "/dim_region_quarantine")
+    return load_if_empty(regions.clean, root + "/dim_region")
 
 
 def zone_from_station_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,56 @@ def test_csv_round_trip_is_exact(spark, sf0001):
         path = _folder(spark, "csv")
         E.write_csv(df, path)
         assert E.round_trip_differences(df, E.read_csv(spark, path, df.schema)) == 0
+
+
+def test_reingest_leaves_table_unchanged(spark, sf0001):
+    from aridlake.plans.tables import publish_ingest
+    star = Star(spark, sf0001)
+    path = _folder(spark, "readings")
+    first = publish_ingest(spark, star.readings, path, "reading_ts", "reading_date")
+    rows = sorted(map(tuple, first.collect()))
+    second = publish_ingest(spark, star.readings, path, "reading_ts", "reading_date")
+    assert sorted(map(tuple, second.collect())) == rows
+    assert spark.read.parquet(path + "_quarantine").count() > 0
+
+
+def test_station_merge_is_idempotent_and_latest_wins(spark, sf0001):
+    from aridlake.plans.tables import merge_stations
+    current = Star(spark, sf0001).current
+    path = _folder(spark, "stations")
+    older = current.withColumn("updated_at", F.col("updated_at") - F.expr("INTERVAL 1 DAY")) \
+        .withColumn("ville", F.lit("old"))
+    merge_stations(older.where(F.col("station_id") % 2 == 0), path)
+    merged = merge_stations(current, path)
+    again = merge_stations(current, path)
+    assert merged.count() == current.count() == again.count()
+    assert merged.where(F.col("ville") == "old").count() == 0
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_notification_feed_json_array_and_lines(spark, sf0001):
+    import json
+    import os
+
+    from aridlake.operators.ingest import notifications_ingest
+    from aridlake.sources.feeds import read_json_feed
+    raw = Star(spark, sf0001).feeds.notifications
+    rows = [r.asDict() for r in raw.collect()]
+    for r in rows:
+        r["notif_date"] = r["notif_date"].isoformat() if r["notif_date"] else None
+        r["issued_at"] = r["issued_at"].isoformat()
+    folder = _folder(spark, "json")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    with open(os.path.join(local, "array.json"), "w", encoding="utf-8") as f:
+        json.dump(rows, f, ensure_ascii=False, indent=2)
+    os.makedirs(os.path.join(local, "lines"))
+    with open(os.path.join(local, "lines", "part.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(r, ensure_ascii=False) for r in rows))
+    registry = Star(spark, sf0001).feeds.registry
+    expect = sorted(map(tuple, notifications_ingest(raw, registry).clean.collect()))
+    for df in [read_json_feed(spark, os.path.join(local, "array.json"), "rain_notifications", True),
+               read_json_feed(spark, os.path.join(local, "lines"), "rain_notifications")]:
+        assert df.count() == raw.count()
+        got = sorted(map(tuple, notifications_ingest(df, registry).clean.collect()))
+        assert got == expect
