@@ -243,3 +243,24 @@ def alert_frequency(facts: DataFrame, current: DataFrame, alerts: DataFrame) ->
         .agg(F.count(F.lit(1)).alias("n_days"))
     total = F.sum("n_days").over(Window.partitionBy("zone_geo", "annee", "mois"))
     return counts.withColumn("share", F.col("n_days") / total)
+
+
+def warehouse_stats(tables: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
+    """Post-load statistics as (metric, value): table row counts, mean score, heat flags.
+
+    ``tables`` maps each warehouse table name to its DataFrame. The fact's
+    mean score and heat-flag count come from one aggregate over the fact.
+    """
+    parts = [df.agg(F.count(F.lit(1)).cast("decimal(20,1)").alias("value"))
+             .select(F.lit(name).alias("metric"), "value") for name, df in tables.items()]
+    stats = facts.agg(
+        N.exact_mean_agg(_h("score_risque"), 1, 20).alias("score_moyen"),
+        F.count_if(F.col("flag_alerte_temperature")).cast("decimal(20,1)").alias("alertes_temperature"))
+    parts.append(stats.select(F.explode(F.array(
+        F.struct(F.lit("score_moyen").alias("metric"), F.col("score_moyen").alias("value")),
+        F.struct(F.lit("alertes_temperature").alias("metric"),
+                 F.col("alertes_temperature").alias("value")))).alias("r")).select("r.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

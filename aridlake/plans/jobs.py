@@ -647,3 +647,13 @@ def station_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("zone_geo").alias("Zone_Geo"), F.col("capteur_type").alias("Capteur_Type"))
     E.write_csv(df, run_folder(spark, "station_master_export"))
     return df
+
+
+def warehouse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the warehouse tables, mean risk score and heat-flagged station-days."""
+    star = Star(spark, data_dir)
+    facts = star.report_facts
+    tables = {"dim_temps": star.calendar, "dim_station": star.station_dim,
+              "dim_region": star.region_dim, "dim_alerte": star.alert_dim,
+              "fait_releves_climatiques": facts, "mv_dashboard_kpis": star.dashboard}
+    return R.warehouse_stats(tables, facts)

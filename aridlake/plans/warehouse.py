@@ -29,6 +29,23 @@ TABLES = ["dim_temps", "dim_station", "dim_region", "dim_alerte",
           "fait_releves_climatiques", "mv_dashboard_kpis"]
 
 
+# Load time stamps of stored fact rows: first load and last update.
+LOAD_STAMPS = ("date_chargement", "date_maj")
+
+
+def apply_defaults(df: DataFrame, loaded_at: dt.datetime, source: str | None = None) -> DataFrame:
+    """Fill the fact's defaults for columns that are *absent* (an explicit NULL stays NULL).
+
+    Load stamps take ``loaded_at``; the heat flag defaults to false, the
+    quality grade to Bonne and the source to ``source`` when given.
+    """
+    defaults = {"date_chargement": F.lit(loaded_at), "date_maj": F.lit(loaded_at),
+                "flag_alerte_temperature": F.lit(False), "qualite_donnee": F.lit("Bonne")}
+    if source is not None:
+        defaults["source_donnee"] = F.lit(source)
+    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
 class LoadRefused(Exception):
     """A validation rule failed; nothing was published."""
 
@@ -116,15 +133,17 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
         raise LoadRefused("dashboard repeats (date_complete, nom_station)")
 
     # Publication: dimensions first, then the fact, then the dashboard snapshot.
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh.table("dim_temps").publish(calendar)
     if wh.table("dim_region").is_empty():
         wh.table("dim_region").publish(region.clean)
     if wh.table("dim_alerte").is_empty():
         wh.table("dim_alerte").publish(star.alert_dim)
     wh.table("dim_station").publish(stations.clean)
-    fact_cols = FACT_COLUMNS + ["annee", "mois"]
+    fact_cols = FACT_COLUMNS + list(LOAD_STAMPS) + ["annee", "mois"]
+    stored_fact = apply_defaults(_with_month(facts, "obs_date"), stamp)
     fact_pub = wh.table("fait_releves_climatiques").publish(
-        _with_month(facts, "obs_date").select(*fact_cols), partition_by=["annee", "mois"])
+        stored_fact.select(*fact_cols), partition_by=["annee", "mois"])
     wh.table("mv_dashboard_kpis").publish(dashboard, partition_by=["annee", "mois"])
     facts.unpersist()
 
@@ -153,7 +172,6 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
                               n_facts - wh.read("mv_dashboard_kpis").count()),
     }
     elapsed = time.time() - started
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(t, int(counts[t][0]), int(counts[t][1])) for t in TABLES]
     result = spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined bigint")
     wh.append_log("load_log", result.withColumns({
@@ -162,8 +180,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
-    """Row count and an order-independent content hash of a table."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Row count and an order-independent content hash of a table (load stamps excluded)."""
+    cols = [c for c in df.columns if c not in LOAD_STAMPS]
+    h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
 
 
