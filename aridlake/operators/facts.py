@@ -42,7 +42,7 @@ def station_day_alerts(notifications: DataFrame) -> DataFrame:
               .withColumnRenamed("type_precip", "_typ"))
     n = notifications.where(F.col("severity_index").isNotNull())
     cond = (n["severity_index"] == F.col("_sev")) & n["type_precip"].eqNullSafe(F.col("_typ"))
-    out = lookup_join(n, lookup, cond, "left")
+    out = lookup_join(n, lookup, cond, "left", bounded_rows=len(ALERT_ROWS) * 5 * 5)
     return out.select("station_code", "notif_date", "id_alerte", "severity_index",
                       "niveau_urgence", "code_couleur")
 

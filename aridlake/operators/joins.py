@@ -18,15 +18,25 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+# Largest row count of a lookup table whose size is fixed by construction
+# (a literal seed list), which may be broadcast without an estimate.
+BOUNDED_ROWS_LIMIT = 100_000
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                limit: int = DEFAULT_BROADCAST_LIMIT, bounded_rows: int | None = None
+                ) -> DataFrame:
     """Join ``fact`` to a lookup table ``dim``.
 
-    The lookup side is broadcast only when the optimiser's size estimate is
-    known and under ``limit``; otherwise the join is left to the planner,
-    which shuffles both sides (and adaptive execution may still switch to a
-    broadcast once real sizes are known).
+    The lookup side is broadcast only when its size is proven: either the
+    caller states a row bound fixed by construction (``bounded_rows``, for
+    literal seed tables whose size Spark cannot estimate), or the
+    optimiser's size estimate is known and under ``limit``. Otherwise the
+    join is left to the planner, which shuffles both sides (and adaptive
+    execution may still switch to a broadcast once real sizes are known).
     """
+    if bounded_rows is not None and bounded_rows <= BOUNDED_ROWS_LIMIT:
+        return fact.join(F.broadcast(dim), on, how)
     size = estimated_bytes(dim)
     side = F.broadcast(dim) if size is not None and size <= limit else dim
     return fact.join(side, on, how)

@@ -37,8 +37,11 @@ def _with_station(facts: DataFrame, station_dim: DataFrame) -> DataFrame:
 
 
 def _with_alert(facts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Left join to the alert list, a fixed seed table of a few rows."""
+    from aridlake.operators.dimensions import ALERT_ROWS
     dim = alerts.select(F.col("id_alerte").alias("_ida"), "severity_index", "code_couleur")
-    return lookup_join(facts, dim, facts["id_alerte"] == dim["_ida"], "left").drop("_ida")
+    return lookup_join(facts, dim, facts["id_alerte"] == dim["_ida"], "left",
+                       bounded_rows=len(ALERT_ROWS)).drop("_ida")
 
 
 def dashboard_kpis(facts: DataFrame, station_dim: DataFrame, regions: DataFrame,
