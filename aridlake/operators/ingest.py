@@ -120,29 +120,40 @@ def clean_readings(readings: DataFrame) -> DataFrame:
         "received_at", "source_file")
 
 
-def readings_ingest(readings: DataFrame, registry: DataFrame) -> Ingested:
+def readings_ingest(readings: DataFrame, registry: DataFrame,
+                    with_source: bool = True) -> Ingested:
     """One reading per (st_id, reading_ts): latest ``received_at`` wins.
 
     Ties keep the row largest on (temp_c, hum_pct, wind_speed) after
     cleaning, NULL lowest, so the result does not depend on file order.
     Rows without a time stamp or with an unknown station are quarantined.
+    ``with_source=False`` drops ``source_file`` (which rides inside the
+    winner struct, out of reach of column pruning) for jobs that only need
+    the measures, so the file name is neither scanned nor shuffled.
     """
     flagged = _flag_known(clean_readings(readings), "st_id", registry)
     reason = (F.when(F.col("reading_ts").isNull(), F.lit("null_reading_ts"))
               .when(~F.col("_known"), F.lit("unknown_station")))
     flagged = flagged.withColumn("reason", reason)
     quarantine = flagged.where(F.col("reason").isNotNull()).drop("_known")
-    good = flagged.where(F.col("reason").isNull())
-    payload = ["source_file"]
+    good = flagged.where(F.col("reading_ts").isNotNull() & F.col("_known"))
+    payload = ["source_file"] if with_source else []
     agg = (good.groupBy("st_id", "reading_ts")
            .agg(_winner([F.col("received_at"), F.col("temp_c"), F.col("hum_pct"),
                          F.col("wind_speed")], payload).alias("_w")))
-    clean = agg.select("st_id", "reading_ts",
-                       F.col("_w._o1").alias("temp_c"), F.col("_w._o2").alias("hum_pct"),
-                       F.col("_w._o3").alias("wind_speed"),
-                       F.col("_w._o0").alias("received_at"),
-                       F.col("_w.source_file").alias("source_file"))
-    return Ingested(clean, quarantine)
+    cols = [F.col("_w._o1").alias("temp_c"), F.col("_w._o2").alias("hum_pct"),
+            F.col("_w._o3").alias("wind_speed"), F.col("_w._o0").alias("received_at")]
+    if with_source:
+        cols.append(F.col("_w.source_file").alias("source_file"))
+    return Ingested(agg.select("st_id", "reading_ts", *cols), quarantine)
+
+
+def reading_keys(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """The distinct (st_id, reading_ts) keys of usable readings: the ingested rows'
+    keys, found with a hash aggregate and without carrying any values."""
+    known = _flag_known(readings.select("st_id", "reading_ts"), "st_id", registry)
+    return (known.where(F.col("reading_ts").isNotNull() & F.col("_known"))
+            .select("st_id", "reading_ts").distinct())
 
 
 # --------------------------------------------------------------------------- notifications
@@ -168,7 +179,7 @@ def notifications_ingest(notifications: DataFrame, registry: DataFrame) -> Inges
               .when(~F.col("_known"), F.lit("unknown_station")))
     flagged = flagged.withColumn("reason", reason)
     quarantine = flagged.where(F.col("reason").isNotNull()).drop("_known")
-    good = flagged.where(F.col("reason").isNull())
+    good = flagged.where(F.col("notif_date").isNotNull() & F.col("_known"))
     agg = (good.groupBy("station_code", "notif_date")
            .agg(_winner([F.col("issued_at"), F.col("precip_mm"), F.col("severity_index"),
                          F.col("type_precip"), F.col("alert_msg")], []).alias("_w"),
@@ -199,7 +210,8 @@ def observations_kept(observations: DataFrame, registry: DataFrame) -> Ingested:
               .when(~F.col("_known"), F.lit("unknown_station")))
     flagged = flagged.withColumn("reason", reason)
     quarantine = flagged.where(F.col("reason").isNotNull()).drop("_known")
-    good = flagged.where(F.col("reason").isNull())
+    good = flagged.where(F.col("station_id").isNotNull() & F.col("obs_date").isNotNull()
+                         & F.col("_known"))
     order = [F.col("submitted_at")] + [F.col(c) for c in OBSERVATION_MEASURES]
     agg = (good.groupBy("station_id", "obs_date")
            .agg(_winner(order, ["qualite_donnee", "source_donnee"]).alias("_w"),

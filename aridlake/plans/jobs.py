@@ -393,13 +393,13 @@ def region_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly readings rolled up to station-days."""
     from aridlake.operators import readings as RD
-    return RD.daily_rollup(Star(spark, data_dir).readings.clean)
+    return RD.daily_rollup(Star(spark, data_dir).reading_values)
 
 
 def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours covered and missing per station-day."""
     from aridlake.operators import readings as RD
-    return RD.completeness(Star(spark, data_dir).readings.clean)
+    return RD.completeness(Star(spark, data_dir).reading_keys)
 
 
 def readings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,27 +417,27 @@ def station_reading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_reporting_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per day."""
     from aridlake.operators import readings as RD
-    return RD.stations_reporting(Star(spark, data_dir).readings.clean)
+    return RD.stations_reporting(Star(spark, data_dir).reading_keys)
 
 
 def zone_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate temperature quantiles per zone and month."""
     from aridlake.operators import readings as RD
     star = Star(spark, data_dir)
-    return RD.zone_quantiles(star.readings.clean, star.current)
+    return RD.zone_quantiles(star.reading_values, star.current)
 
 
 def readings_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Fixed-size uniform sample of clean readings."""
     from aridlake.operators import readings as RD
-    return RD.sample(Star(spark, data_dir).readings.clean, n, seed)
+    return RD.sample(Star(spark, data_dir).reading_values, n, seed)
 
 
 def readings_observations_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor daily maximum against the submitted station-day maximum."""
     from aridlake.operators import readings as RD
     star = Star(spark, data_dir)
-    return RD.reconcile_with_observations(RD.daily_rollup(star.readings.clean), star.days)
+    return RD.reconcile_with_observations(RD.daily_rollup(star.reading_values), star.days)
 
 
 # ----------------------------------------------------------------------------- series

@@ -63,6 +63,16 @@ class Star:
     def readings(self) -> I.Ingested:
         return I.readings_ingest(self.feeds.readings, self.feeds.registry)
 
+    @cached_property
+    def reading_values(self) -> DataFrame:
+        """Clean readings without the landing file name (measure-only jobs)."""
+        return I.readings_ingest(self.feeds.readings, self.feeds.registry,
+                                 with_source=False).clean
+
+    @cached_property
+    def reading_keys(self) -> DataFrame:
+        return I.reading_keys(self.feeds.readings, self.feeds.registry)
+
     # ---------------------------------------------------------------- dimensions
     @cached_property
     def calendar(self) -> DataFrame:
