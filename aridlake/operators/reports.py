@@ -267,3 +267,26 @@ def warehouse_stats(tables: dict[str, DataFrame], facts: DataFrame) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def zone_water_balance(days: DataFrame, current: DataFrame) -> DataFrame:
+    """Monthly evapotranspiration and rain totals per zone, and their difference.
+
+    The deficit KPI accumulates ET0 minus rain per station; this is the same
+    balance summed per zone and month, over station-days where both are known
+    (``balance_days``), with the raw totals over all known values.
+    """
+    zones = current.select(F.col("station_id").alias("_sid"), "zone_geo")
+    df = lookup_join(days, zones, days["station_id"] == zones["_sid"], "left")
+    et0, rain = _h("et0_mm"), _h("precipitations_jour")
+    both = F.col("et0_mm").isNotNull() & F.col("precipitations_jour").isNotNull()
+    out = df.groupBy("zone_geo", F.year("obs_date").cast("int").alias("annee"),
+                     F.month("obs_date").cast("int").alias("mois")).agg(
+        F.count(F.lit(1)).alias("station_days"),
+        F.sum(et0).alias("_et0"), F.sum(rain).alias("_rain"),
+        F.sum(F.when(both, et0 - rain)).alias("_bal"), F.count_if(both).alias("balance_days"))
+    return out.select(
+        "zone_geo", "annee", "mois", "station_days",
+        N.units_to_decimal(F.col("_et0"), 2, 14).alias("et0_total"),
+        N.units_to_decimal(F.col("_rain"), 2, 14).alias("rain_total"),
+        N.units_to_decimal(F.col("_bal"), 2, 14).alias("balance"), "balance_days")

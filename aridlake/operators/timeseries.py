@@ -128,3 +128,19 @@ def risk_trend(facts: DataFrame, days: int = 7) -> DataFrame:
                    F.when(n_prev > 0, sum_prev / n_prev).alias("_prev"))
     return df.select("station_id", "obs_date", "score_7d", "n_7d",
                      (F.col("score_7d") - F.col("_prev")).alias("change_7d"))
+
+
+def data_gaps(days: DataFrame) -> DataFrame:
+    """Runs of missing days between a station's consecutive observed days.
+
+    One row per gap inside the station's reporting span: the first and last
+    missing date and their count. ``lag`` runs under the per-station window
+    over station-days, so no gap rows are generated, only measured.
+    """
+    df = with_day_number(days.select("station_id", "obs_date"))
+    prev = F.lag("obs_date").over(_by_station())
+    df = df.withColumn("_prev", prev)
+    gap = F.datediff(F.col("obs_date"), F.col("_prev")) - 1
+    return (df.where(gap > 0)
+            .select("station_id", F.date_add("_prev", 1).alias("gap_start"),
+                    F.date_sub("obs_date", 1).alias("gap_end"), gap.cast("int").alias("n_missing_days")))

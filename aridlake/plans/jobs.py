@@ -657,3 +657,19 @@ def warehouse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
               "dim_region": star.region_dim, "dim_alerte": star.alert_dim,
               "fait_releves_climatiques": facts, "mv_dashboard_kpis": star.dashboard}
     return R.warehouse_stats(tables, facts)
+
+
+def station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing observation days inside each station's reporting span."""
+    star = Star(spark, data_dir)
+    gaps = TS.data_gaps(star.days)
+    zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
+    from aridlake.operators.joins import lookup_join
+    out = lookup_join(gaps, zones, gaps["station_id"] == zones["_sid"], "left")
+    return out.select("station_id", "zone_geo", "gap_start", "gap_end", "n_missing_days")
+
+
+def zone_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ET0 and rain totals per zone and their balance."""
+    star = Star(spark, data_dir)
+    return R.zone_water_balance(star.days, star.current)
