@@ -111,18 +111,24 @@ def station_dimension(current: DataFrame) -> Ingested:
     return Ingested(df, quarantine)
 
 
-def zone_from_station_code(current_raw: DataFrame) -> DataFrame:
+def zone_from_station_code(current_raw: DataFrame, one_per_zone: bool = False) -> DataFrame:
     """Zone derived from tokens in the station code, as the legacy loader did.
 
     Codes are trimmed and upper-cased; stations whose code holds none of
-    HAO, GHA, SOU are dropped. The first hit in that order wins.
+    HAO, GHA, SOU are dropped. The first hit in that order wins. The legacy
+    loader also kept a single station per zone token; ``one_per_zone``
+    reproduces that reduction deterministically by keeping the highest id.
     """
     code = F.upper(F.trim(F.col("code_station")))
     zone = (F.when(code.contains("HAO"), F.lit("Haouz"))
             .when(code.contains("GHA"), F.lit("Gharb"))
             .when(code.contains("SOU"), F.lit("Souss-Massa")))
-    return (current_raw.select("station_id", code.alias("code_station"), zone.alias("zone_geo"))
-            .where(F.col("zone_geo").isNotNull()))
+    out = (current_raw.select("station_id", code.alias("code_station"), zone.alias("zone_geo"))
+           .where(F.col("zone_geo").isNotNull()))
+    if one_per_zone:
+        best = out.groupBy("zone_geo").agg(F.max(F.struct("station_id", "code_station")).alias("_b"))
+        out = best.select("_b.station_id", "_b.code_station", "zone_geo")
+    return out
 
 
 def region_ids(station_zone: DataFrame, zones: DataFrame, default_region: int = 1) -> DataFrame:

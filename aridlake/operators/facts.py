@@ -112,8 +112,3 @@ def station_day_facts(days: DataFrame, current: DataFrame, zones: DataFrame,
     else:
         df = df.withColumn("id_releve", F.lit(None).cast("long"))
     return df.select(*FACT_COLUMNS)
-
-
-def fact_measure_columns() -> list[str]:
-    return [c for c in FACT_COLUMNS if c not in ("id_releve", "id_temps", "station_id",
-                                                 "id_alerte", "id_region", "obs_date")]

@@ -103,11 +103,6 @@ def station_registry_upsert(registry: DataFrame, zones: DataFrame) -> DataFrame:
         "updated_at", "n_versions")
 
 
-def station_zones(current: DataFrame) -> DataFrame:
-    """(station_id, zone_geo) of the current stations."""
-    return current.select("station_id", "zone_geo")
-
-
 # --------------------------------------------------------------------------- readings
 
 def clean_readings(readings: DataFrame) -> DataFrame:

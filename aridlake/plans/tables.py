@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aridlake.operators.ingest import Ingested
-from aridlake.sources import storage
 from aridlake.sources.storage import VersionedTable
 from aridlake.streaming.upsert import keep_latest
 
@@ -64,7 +63,3 @@ def merge_stations(current: DataFrame, path: str) -> DataFrame:
     merged = current if stored is None else stored.unionByName(current)
     merged = keep_latest(merged, ["station_id"], ["updated_at", "n_versions"])
     return table.publish(merged.select(*current.columns))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, path)

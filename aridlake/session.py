@@ -60,13 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used where one intermediate result feeds several outputs, so that a lost
-    executor re-reads the checkpoint instead of recomputing from the feeds.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -71,11 +71,37 @@ class Feeds:
     def zones(self) -> DataFrame:
         return self._read("zone_regions")
 
-    def max_obs_date(self):
-        """Largest observed date of the daily feed (a single scalar)."""
-        return self.observations.agg(F.max("obs_date")).first()[0]
-
     def obs_span(self):
         """Smallest and largest observed date of the daily feed."""
         row = self.observations.agg(F.min("obs_date"), F.max("obs_date")).first()
         return row[0], row[1]
+
+
+def conform_schema(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+    """Cast ``df`` to ``schema`` by column name and order.
+
+    Columns absent from ``df`` become NULL. A value that does not fit its
+    declared type (for example a decimal overflow) becomes NULL instead of
+    failing the job, and is reported: the second result has one row per
+    failed cast with the column name and the original value as text.
+    """
+    from pyspark.sql import types as T
+    present = set(df.columns)
+    cols, failures = [], []
+    for f in schema.fields:
+        if f.name in present:
+            cast = F.col(f.name).try_cast(f.dataType)
+            cols.append(cast.alias(f.name))
+            failures.append(F.when(F.col(f.name).isNotNull() & cast.isNull(),
+                                   F.struct(F.lit(f.name).alias("column_name"),
+                                            F.col(f.name).cast("string").alias("value"))))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    conformed = df.select(*cols)
+    if not failures:
+        empty = T.StructType([T.StructField("column_name", T.StringType()),
+                              T.StructField("value", T.StringType())])
+        return conformed, df.sparkSession.createDataFrame([], empty)
+    arr = F.filter(F.array(*failures), lambda x: x.isNotNull())
+    bad = df.select(F.explode(arr).alias("_f")).select("_f.column_name", "_f.value")
+    return conformed, bad

@@ -266,3 +266,25 @@ def test_observation_cleaning_rules(spark):
     assert (one.humidite_moyenne, one.precipitations_jour, one.qualite_donnee) == (None, None, "Bonne")
     assert (two.temperature_max, two.temperature_min, two.source_donnee, two.n_submissions) == \
         (None, 20.0, "y", 2)
+
+
+def test_conform_schema_reports_failed_casts(spark):
+    from pyspark.sql import types as T
+
+    from aridlake.sources.feeds import conform_schema
+    df = spark.createDataFrame([(12.345, "a"), (123456.7, "b"), (None, "c")], "x double, y string")
+    schema = T.StructType([T.StructField("y", T.StringType()), T.StructField("x", T.DecimalType(5, 2)),
+                           T.StructField("z", T.IntegerType())])
+    conformed, failures = conform_schema(df, schema)
+    assert conformed.columns == ["y", "x", "z"]
+    assert [r.x for r in conformed.orderBy("y").collect()] == [Decimal("12.35"), None, None]
+    assert [(r.column_name, r.value) for r in failures.collect()] == [("x", "123456.7")]
+
+
+def test_zone_from_code_one_station_per_zone(spark):
+    cur = spark.createDataFrame([(1, " stn-hao-1 "), (5, "STN_HAO_5"), (2, "STN_GHA_2"),
+                                 (3, "AGR-3"), (4, "STN_SOU_4")], "station_id long, code_station string")
+    all_rows = {r.station_id: r.zone_geo for r in D.zone_from_station_code(cur).collect()}
+    assert all_rows == {1: "Haouz", 5: "Haouz", 2: "Gharb", 4: "Souss-Massa"}
+    one = {r.zone_geo: r.station_id for r in D.zone_from_station_code(cur, True).collect()}
+    assert one == {"Haouz": 5, "Gharb": 2, "Souss-Massa": 4}
