@@ -24,10 +24,12 @@ from aridlake.streaming.upsert import (keep_latest, read_served, replace_partiti
                                        upsert)
 
 # Clean readings are partitioned by a period of the reading time and a hash
-# bucket of the station, so a late reading rewrites one partition, not a
-# whole period. The grain is a volume choice: a month and a few buckets
-# suit small feeds; a large network wants daily periods and hundreds of
-# buckets so that one partition stays in the tens of megabytes.
+# bucket of (station, day), so a late reading rewrites one partition, not a
+# whole period. Every station-day lies whole in one partition (the rollup of
+# a touched partition is complete), while a station that floods the feed is
+# spread over all buckets day by day. The grain is a volume choice: a month
+# and a few buckets suit small feeds; a large network wants daily periods and
+# hundreds of buckets so that one partition stays in the tens of megabytes.
 STATION_BUCKETS = 4
 PERIOD_FORMAT = "yyyy-MM"
 
@@ -40,8 +42,8 @@ def read_landing(spark: SparkSession, path: str, feed: str, max_files: int = 32)
             .parquet(path))
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATION_BUCKETS)).cast("int")
+def _bucket(station: str, day: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(station), day), F.lit(STATION_BUCKETS)).cast("int")
 
 
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
@@ -68,7 +70,7 @@ def _merge_readings(batch: DataFrame, registry: DataFrame, state: str, batch_id:
     ing = I.readings_ingest(batch, registry)
     _quarantine(ing.quarantine, f"{state}/readings_quarantine", batch_id)
     clean = ing.clean.withColumns({"period": F.date_format("reading_ts", PERIOD_FORMAT),
-                                   "bucket": _bucket("st_id")})
+                                   "bucket": _bucket("st_id", F.to_date("reading_ts"))})
     upsert(clean, f"{state}/readings_clean", ["st_id", "reading_ts"], READING_ORDER, READING_PARTS)
     return clean.select(*READING_PARTS).distinct()
 
@@ -91,7 +93,8 @@ def readings_daily_rollup(spark: SparkSession, landing: str, registry: DataFrame
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = _merge_readings(batch, registry, state, batch_id)
         rows = RD.daily_rollup(_touched_readings(spark, state, touched)).withColumns({
-            "period": F.date_format("reading_date", PERIOD_FORMAT), "bucket": _bucket("st_id")})
+            "period": F.date_format("reading_date", PERIOD_FORMAT),
+            "bucket": _bucket("st_id", F.col("reading_date"))})
         replace_partitions(rows, touched, out, READING_PARTS, "st_id")
 
     _run(read_landing(spark, landing, "hourly_readings", max_files), process,
@@ -114,7 +117,8 @@ def readings_heat_alerts(spark: SparkSession, landing: str, registry: DataFrame,
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = _merge_readings(batch, registry, state, batch_id)
         rows = RD.heat_alerts(_touched_readings(spark, state, touched), threshold).withColumns({
-            "period": F.date_format("reading_date", PERIOD_FORMAT), "bucket": _bucket("st_id")})
+            "period": F.date_format("reading_date", PERIOD_FORMAT),
+            "bucket": _bucket("st_id", F.col("reading_date"))})
         rows = rows.checkpoint(eager=True)
         from aridlake.sources import storage
         if storage.exists(spark, out):
