@@ -44,7 +44,7 @@ def notifications_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from aridlake.session import run_folder
     return publish_ingest(spark, Star(spark, data_dir).notifications,
                           run_folder(spark, "notifications") + "/notifications_clean",
-                          "notif_date", "day")
+                          "notif_date", "month", period="month")
 
 
 def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from aridlake.session import run_folder
     return publish_ingest(spark, Star(spark, data_dir).observations,
                           run_folder(spark, "observations") + "/station_days",
-                          "obs_date", "day")
+                          "obs_date", "month", period="month")
 
 
 # ----------------------------------------------------------------------------- dimensions

@@ -28,9 +28,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def publish_ingest(spark: SparkSession, ingested: Ingested, path: str, date_col: str,
-                   partition_col: str) -> DataFrame:
-    """Store clean rows partitioned by the day of ``date_col`` and quarantine the rest."""
-    clean = ingested.clean.withColumn(partition_col, F.to_date(date_col))
+                   partition_col: str, period: str = "day") -> DataFrame:
+    """Store clean rows partitioned by the day (or month) of ``date_col``; quarantine the rest.
+
+    Daily partitions suit the large readings table; the station-day and
+    notification tables are far smaller and are kept in monthly partitions.
+    """
+    part = F.to_date(date_col) if period == "day" else F.date_format(date_col, "yyyy-MM")
+    clean = ingested.clean.withColumn(partition_col, part)
     write_partitioned(clean, path, partition_col)
     ingested.quarantine.write.mode("overwrite").parquet(f"{path}_quarantine")
     return spark.read.parquet(path).select(*ingested.clean.columns)
