@@ -121,13 +121,16 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
     # Validation before anything is published.
     if check_unique(facts, ["station_id", "obs_date"]) > 0:
         raise LoadRefused("fact repeats (station_id, obs_date)")
-    if check_foreign_key(facts, "id_temps", calendar, "id_temps") > 0:
-        raise LoadRefused("fact holds an id_temps absent from the calendar")
-    if check_foreign_key(facts, "station_id", star.current, "station_id") > 0:
-        raise LoadRefused("fact holds a station absent from the station table")
     stored_region = wh.read("dim_region")
     region_known = stored_region if stored_region is not None else region.clean
-    if check_foreign_key(facts, "id_region", region_known, "id_region") > 0:
+    # All three foreign keys in one pass over the fact.
+    keys = Q.integrity_report(facts, calendar, star.current.withColumnRenamed(
+        "station_id", "id_station"), region_known).first()
+    if keys.erreurs_temps:
+        raise LoadRefused("fact holds an id_temps absent from the calendar")
+    if keys.erreurs_station:
+        raise LoadRefused("fact holds a station absent from the station table")
+    if keys.erreurs_region:
         raise LoadRefused("fact holds an id_region absent from the region table")
     if check_unique(dashboard, ["date_complete", "nom_station"]) > 0:
         raise LoadRefused("dashboard repeats (date_complete, nom_station)")

@@ -151,3 +151,11 @@ def test_notification_feed_json_array_and_lines(spark, sf0001):
         assert df.count() == raw.count()
         got = sorted(map(tuple, notifications_ingest(df, registry).clean.collect()))
         assert got == expect
+
+
+def test_foreign_key_and_unique_checks_catch_planted_rows(spark):
+    facts = spark.createDataFrame([(1, 10), (2, 11), (2, 11), (3, None)], "station_id int, id_temps int")
+    cal = spark.createDataFrame([(10,)], "id_temps int")
+    assert W.check_foreign_key(facts, "id_temps", cal, "id_temps") == 2
+    assert W.check_unique(facts, ["station_id", "id_temps"]) == 1
+    assert W.check_unique(facts.distinct(), ["station_id", "id_temps"]) == 0
