@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from aridlake.operators import reports as R
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
 from aridlake.session import shared_root
@@ -159,3 +160,33 @@ def test_foreign_key_and_unique_checks_catch_planted_rows(spark):
     assert W.check_foreign_key(facts, "id_temps", cal, "id_temps") == 2
     assert W.check_unique(facts, ["station_id", "id_temps"]) == 1
     assert W.check_unique(facts.distinct(), ["station_id", "id_temps"]) == 0
+
+
+def test_report_pack_writes_each_report(spark, sf0001):
+    star = Star(spark, sf0001)
+    root = _folder(spark, "pack")
+    out = {r.report: r.row_count for r in W.kpi_report_pack(spark, star, root).collect()}
+    assert set(out) == set(W.REPORTS)
+    for name, n in out.items():
+        assert VersionedTable(spark, f"{root}/report_{name}").read().count() == n
+    assert out["extreme_heat"] == R.extreme_heat(star.facts_with_station).count()
+
+
+def test_json_lines_export_keeps_text_unescaped(spark, sf0001):
+    import glob
+    import json
+    import os
+
+    from aridlake.functions import kpis as K
+    folder = _folder(spark, "jsonl")
+    df = spark.createDataFrame([("2024-05-01", 1, 17.3, "Grêle")],
+                               "date string, station_code long, precip_mm double, type_precip string")
+    df = df.withColumn("alert_msg", K.alert_message(K.rain_severity(F.col("precip_mm")),
+                                                    F.col("precip_mm")))
+    E.write_json_lines(df, folder)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    lines = [ln for f in glob.glob(os.path.join(local, "part-*")) for ln in open(f, encoding="utf-8")]
+    assert len(lines) == 1 and "Grêle" in lines[0]
+    rec = json.loads(lines[0])
+    assert rec == {"date": "2024-05-01", "station_code": 1, "precip_mm": 17.3, "type_precip": "Grêle",
+                   "alert_msg": "Alerte Jaune: 17.3mm de pluie"}
