@@ -13,6 +13,7 @@ from aridlake.functions import numeric as N
 from aridlake.functions import text as X
 from aridlake.operators.ingest import Ingested
 from aridlake.operators.joins import lookup_join
+from aridlake.operators.ranking import number_within
 from aridlake.schemas import CALENDAR_COLUMNS, REGION_COLUMNS, STATION_COLUMNS
 
 
@@ -90,14 +91,13 @@ def region_dimension(zones: DataFrame) -> Ingested:
 def station_dimension(current: DataFrame) -> Ingested:
     """Station dimension with standardised codes and names numbered per zone.
 
-    ``n`` numbers the stations of a zone from 1 in station_id order. The
-    window is partitioned by zone; its size is bounded by the station master
-    (one row per physical station), not by the measurement feeds.
+    ``n`` numbers the stations of a zone from 1 in station_id order, with a
+    chunked exact rank so that a zone holding most stations is not numbered
+    in one task.
     """
     zoned = current.where(F.col("zone_geo").isNotNull())
-    n = F.row_number().over(Window.partitionBy("zone_geo").orderBy("station_id"))
     token = F.upper(F.substring(X.strip_accents(F.col("zone_geo")), 1, 3))
-    df = zoned.withColumn("_n", n).select(
+    df = number_within(zoned, "zone_geo", "station_id", "_n").select(
         F.col("station_id").alias("id_station"),
         F.format_string("STN_%s_%03d", token, F.col("_n")).alias("code_station"),
         F.format_string("Station %s %d", F.col("zone_geo"), F.col("_n")).alias("nom_station"),

@@ -17,6 +17,7 @@ from aridlake.functions import calendar as C
 from aridlake.functions import kpis as K
 from aridlake.functions import numeric as N
 from aridlake.operators.joins import lookup_join
+from aridlake.operators.ranking import top_k_within
 from aridlake.schemas import DASHBOARD_COLUMNS, PRIORITY_COLUMNS
 
 
@@ -218,7 +219,7 @@ def station_risk_ranking(priorities: DataFrame, as_of: dt.date, days: int = 30,
 
     The mean is compared exactly: a window can hold at most ``days`` scores,
     so a decimal with 12 fractional digits separates any two distinct means.
-    The per-zone window runs over one row per station, after aggregation.
+    The per-zone top-k runs in two stages over one row per station.
     """
     df = priorities.where(F.col("date_complete").between(F.date_sub(F.lit(as_of), days - 1),
                                                          F.lit(as_of)))
@@ -229,9 +230,10 @@ def station_risk_ranking(priorities: DataFrame, as_of: dt.date, days: int = 30,
            .where(F.col("_n") > 0))
     exact = (F.col("_s").cast("decimal(38,0)") / F.col("_n").cast("decimal(38,0)")).cast(
         "decimal(38,12)")
-    w = Window.partitionBy("zone_geo").orderBy(exact.desc(), F.col("nom_station").asc())
-    ranked = agg.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= top).select(
+    agg = agg.withColumn("_exact", exact)
+    ranked = top_k_within(agg, "zone_geo", [F.col("_exact").desc(), F.col("nom_station").asc()],
+                          top, bucket_key="nom_station")
+    return ranked.select(
         "zone_geo", "rank", "nom_station",
         N.mean_rounded(F.col("_s"), F.col("_n"), 2, 2, 7).alias("mean_score"), "n_days")
 
