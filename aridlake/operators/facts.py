@@ -11,6 +11,7 @@ from aridlake.functions import kpis as K
 from aridlake.functions import numeric as N
 from aridlake.operators.dimensions import ALERT_ROWS, calendar_id, region_ids
 from aridlake.operators.joins import lookup_join
+from aridlake.operators.ranking import number_within
 from aridlake.operators.timeseries import dry_streak_column, idhc_30day_column
 from aridlake.schemas import FACT_COLUMNS, FACT_DECIMALS
 
@@ -69,17 +70,17 @@ def with_station_day_kpis(days: DataFrame, heat_threshold: float = 35) -> DataFr
 def number_rows_by_date(df: DataFrame, start_id: int = 1, id_col: str = "id_releve") -> DataFrame:
     """Number rows consecutively in (obs_date, station_id) order without a global sort window.
 
-    Rows are ranked inside each date, and each date gets the cumulative count
-    of earlier dates as offset. The offset table has one row per date, so the
-    only global window runs over dates, not over facts.
+    Rows are ranked inside each date (a chunked exact rank, so a date with a
+    great many stations is not ranked in one task), and each date gets the
+    cumulative count of earlier dates as offset. The offset table has one row
+    per date, so the only global window runs over dates, not over facts.
     """
     per_date = df.groupBy("obs_date").agg(F.count(F.lit(1)).alias("_cnt"))
     w_all = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
     offsets = per_date.select(
         F.col("obs_date").alias("_od"),
         (F.sum("_cnt").over(w_all) - F.col("_cnt")).alias("_offset"))
-    rank = F.row_number().over(Window.partitionBy("obs_date").orderBy("station_id"))
-    ranked = df.withColumn("_rank", rank)
+    ranked = number_within(df, "obs_date", "station_id", "_rank")
     out = lookup_join(ranked, offsets, ranked["obs_date"] == offsets["_od"], "left")
     return (out.withColumn(id_col, (F.col("_offset") + F.col("_rank") + (start_id - 1)).cast("long"))
             .drop("_od", "_offset", "_rank"))

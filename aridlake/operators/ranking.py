@@ -26,18 +26,18 @@ def number_within(df: DataFrame, group: str, order_col: str, out_col: str = "n",
     quality of the quantiles.
     """
     qs = [i / chunks for i in range(1, chunks)]
-    bounds = df.groupBy(group).agg(F.percentile_approx(order_col, qs, 10000).alias("_b"))
+    bounds = df.groupBy(group).agg(F.percentile_approx(order_col, qs, 10000).alias("_nw_b"))
     keyed = lookup_join(df, bounds, group, "left")
     keyed = keyed.withColumn(
-        "_chunk", F.size(F.filter(F.col("_b"), lambda b: b < F.col(order_col)))).drop("_b")
-    counts = keyed.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = counts.select(group, "_chunk", (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_off"))
-    rank = F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(order_col))
-    ranked = keyed.withColumn("_rank", rank)
-    out = lookup_join(ranked, offsets, [group, "_chunk"], "left")
-    return out.withColumn(out_col, (F.col("_off") + F.col("_rank")).cast("int")).drop(
-        "_chunk", "_off", "_rank")
+        "_nw_chunk", F.size(F.filter(F.col("_nw_b"), lambda b: b < F.col(order_col)))).drop("_nw_b")
+    counts = keyed.groupBy(group, "_nw_chunk").agg(F.count(F.lit(1)).alias("_nw_cnt"))
+    w = Window.partitionBy(group).orderBy("_nw_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = counts.select(group, "_nw_chunk", (F.sum("_nw_cnt").over(w) - F.col("_nw_cnt")).alias("_nw_off"))
+    rank = F.row_number().over(Window.partitionBy(group, "_nw_chunk").orderBy(order_col))
+    ranked = keyed.withColumn("_nw_rank", rank)
+    out = lookup_join(ranked, offsets, [group, "_nw_chunk"], "left")
+    return out.withColumn(out_col, (F.col("_nw_off") + F.col("_nw_rank")).cast("int")).drop(
+        "_nw_chunk", "_nw_off", "_nw_rank")
 
 
 def top_k_within(df: DataFrame, group: str, order: list, k: int, bucket_key: str,
