@@ -9,6 +9,10 @@ from aridlake.plans import jobs
 from aridlake.plans.sql import names, reference_sql
 
 ALL = names()
+# Jobs that write whole warehouses or exports; they run on the odd-rows tables here
+# and are exercised further in test_publishing.
+WRITERS = {"warehouse_load", "warehouse_reload", "star_csv_export", "kpi_report_pack",
+           "dashboard_refresh", "dashboard_refresh_concurrent", "fact_incremental_append"}
 
 
 def _check(spark, folder, name):
@@ -25,6 +29,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ALL)
+@pytest.mark.parametrize("name", [n for n in ALL if n not in WRITERS])
 def test_matches_reference_sql_sf001(spark, sf001, name):
     _check(spark, sf001, name)
