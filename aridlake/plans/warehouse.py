@@ -23,6 +23,7 @@ from aridlake.operators.joins import lookup_join
 from aridlake.plans.star import Star
 from aridlake.schemas import DASHBOARD_COLUMNS, FACT_COLUMNS
 from aridlake.sources import storage
+from aridlake.sources.exports import append_load
 from aridlake.sources.storage import VersionedTable
 
 TABLES = ["dim_temps", "dim_station", "dim_region", "dim_alerte",
@@ -65,7 +66,7 @@ class Warehouse:
 
     def append_log(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (audit and load logs are append-only)."""
-        df.write.mode("append").parquet(f"{self.root}/{name}")
+        append_load(df, f"{self.root}/{name}")
 
 
 def _with_month(df: DataFrame, date_col: str) -> DataFrame:
@@ -277,7 +278,7 @@ def fact_incremental_append(spark: SparkSession, star: Star, path: str) -> DataF
                     "left_anti")
     new = FA.number_rows_by_date(new.drop("id_releve"), start_id=max_id + 1)
     new = _with_month(new.select(*FACT_COLUMNS), "obs_date")
-    new.write.mode("append").partitionBy("annee", "mois").parquet(path)
+    append_load(new, path, partition_by=["annee", "mois"])
     # The appended rows are exactly those numbered after the previous maximum.
     added = spark.read.parquet(path).where(F.col("id_releve") > max_id)
     return added.select("id_releve", "station_id", "obs_date", "idhc_30j", "jours_sans_pluie",

@@ -54,3 +54,30 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 def round_trip_differences(source: DataFrame, read_back: DataFrame) -> int:
     """Rows present on one side only, counting multiplicity (0 means an exact round trip)."""
     return source.exceptAll(read_back).count() + read_back.exceptAll(source).count()
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType):
+    """Read a CSV file of a warehouse table whose column order may differ from the table's.
+
+    Columns are bound by header name, never by position: the file is read as
+    text under its own header, then each column is cast by name to the
+    table's declared type (``True`` / ``False`` booleans included). Returns
+    the typed table and the values whose cast failed.
+    """
+    from aridlake.sources.feeds import conform_schema
+    raw = (spark.read.option("header", "true").option("inferSchema", "false")
+           .option("encoding", "UTF-8").csv(path))
+    fixed = raw.select(*[
+        (F.when(F.col(f.name) == "True", F.lit("true")).when(F.col(f.name) == "False", F.lit("false"))
+         .otherwise(F.col(f.name)) if isinstance(f.dataType, T.BooleanType) else F.col(f.name))
+        .alias(f.name) for f in schema.fields if f.name in raw.columns])
+    return conform_schema(fixed, schema)
+
+
+def append_load(df: DataFrame, path: str, batch_rows: int = 5000,
+                partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to the Parquet table at ``path`` in files of at most ``batch_rows`` rows."""
+    writer = df.write.mode("append").option("maxRecordsPerFile", batch_rows)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -190,3 +190,36 @@ def test_json_lines_export_keeps_text_unescaped(spark, sf0001):
     rec = json.loads(lines[0])
     assert rec == {"date": "2024-05-01", "station_code": 1, "precip_mm": 17.3, "type_precip": "Grêle",
                    "alert_msg": "Alerte Jaune: 17.3mm de pluie"}
+
+
+def test_csv_table_with_reordered_columns_binds_by_name(spark, sf0001):
+    import os
+
+    region = Star(spark, sf0001).region_dim
+    folder = _folder(spark, "region_csv")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    rows = region.collect()
+    order = ["zone_geo", "region_admin", "superficie_ha", "id_region", "population",
+             "principal_culture", "risque_secheresse"]
+    with open(os.path.join(local, "dim_region.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(",".join(order) + "\r\n")
+        for r in rows:
+            f.write(",".join("" if r[c] is None else str(r[c]) for c in order) + "\r\n")
+    back, failures = E.read_csv_table(spark, folder, region.schema)
+    assert failures.count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
+
+
+def test_append_load_caps_file_size(spark):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F2
+    folder = _folder(spark, "append")
+    df = spark.range(0, 12000).select(F2.col("id"))
+    E.append_load(df.coalesce(1), folder, batch_rows=5000)
+    E.append_load(df.coalesce(1), folder, batch_rows=5000)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    assert len(glob.glob(os.path.join(local, "part-*"))) == 6
+    assert spark.read.parquet(folder).count() == 24000
