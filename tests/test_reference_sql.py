@@ -12,7 +12,8 @@ ALL = names()
 # Jobs that write whole warehouses or exports; they run on the odd-rows tables here
 # and are exercised further in test_publishing.
 WRITERS = {"warehouse_load", "warehouse_reload", "star_csv_export", "kpi_report_pack",
-           "dashboard_refresh", "dashboard_refresh_concurrent", "fact_incremental_append"}
+           "dashboard_refresh", "dashboard_refresh_concurrent", "fact_incremental_append",
+           "fact_merge_resubmissions"}
 
 
 def _check(spark, folder, name):
