@@ -11,28 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
+from aridlake.functions import calendar as C
 from aridlake.functions import kpis as K
 from aridlake.functions import numeric as N
 from aridlake.operators import dimensions as D
 from aridlake.operators import facts as FA
+from aridlake.operators import quality as Q
+from aridlake.operators import readings as RD
 from aridlake.operators import reports as R
 from aridlake.operators import timeseries as TS
+from aridlake.operators.ingest import current_station_versions
+from aridlake.operators.joins import lookup_join
+from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
+from aridlake.plans.tables import (load_if_empty, merge_stations, overwrite_table,
+                                   publish_ingest)
+from aridlake.session import run_folder
+from aridlake.sources import exports as E
+from aridlake.sources.storage import VersionedTable
 
 # ----------------------------------------------------------------------------- ingest
 
 
 def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the station master export into the stored station table (latest version wins)."""
-    from aridlake.plans.tables import merge_stations
-    from aridlake.session import run_folder
     return merge_stations(Star(spark, data_dir).current, run_folder(spark, "stations") + "/current")
 
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean reading per (station, time stamp), partitioned by reading date."""
-    from aridlake.plans.tables import publish_ingest
-    from aridlake.session import run_folder
     return publish_ingest(spark, Star(spark, data_dir).readings,
                           run_folder(spark, "readings") + "/readings_clean",
                           "reading_ts", "reading_date")
@@ -40,8 +49,6 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notifications_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one normalised rain notification per (station, day)."""
-    from aridlake.plans.tables import publish_ingest
-    from aridlake.session import run_folder
     return publish_ingest(spark, Star(spark, data_dir).notifications,
                           run_folder(spark, "notifications") + "/notifications_clean",
                           "notif_date", "month", period="month")
@@ -49,8 +56,6 @@ def notifications_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean station-day per (station, date)."""
-    from aridlake.plans.tables import publish_ingest
-    from aridlake.session import run_folder
     return publish_ingest(spark, Star(spark, data_dir).observations,
                           run_folder(spark, "observations") + "/station_days",
                           "obs_date", "month", period="month")
@@ -61,16 +66,12 @@ def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar over the observed span, replacing the stored calendar."""
-    from aridlake.plans.tables import overwrite_table
-    from aridlake.session import run_folder
     return overwrite_table(Star(spark, data_dir).calendar, run_folder(spark, "dims") + "/dim_temps")
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station dimension with standardised codes, replacing the stored one; zone-less
     stations go to quarantine."""
-    from aridlake.plans.tables import overwrite_table
-    from aridlake.session import run_folder
     stations = Star(spark, data_dir).stations
     root = run_folder(spark, "dims")
     stations.quarantine.write.mode("overwrite").parquet(root + "/dim_station_quarantine")
@@ -79,8 +80,6 @@ def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region dimension from the zone list, loaded only into an empty region table."""
-    from aridlake.plans.tables import load_if_empty
-    from aridlake.session import run_folder
     regions = Star(spark, data_dir).regions
     root = run_folder(spark, "dims")
     regions.quarantine.write.mode("overwrite").parquet(root + "/dim_region_quarantine")
@@ -89,7 +88,6 @@ def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_from_station_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy zone of each station derived from its code."""
-    from aridlake.operators.ingest import current_station_versions
     star = Star(spark, data_dir)
     return D.zone_from_station_code(current_station_versions(star.feeds.registry))
 
@@ -341,40 +339,33 @@ def rain_feeds_reconcile(spark: SparkSession, data_dir: str, tolerance: float =
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted station-days breaking the fact's rules, one row per broken rule."""
-    from aridlake.operators import quality as Q
     return Q.constraint_violations(Star(spark, data_dir).observations_kept.clean)
 
 
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and length violations of current station rows."""
-    from aridlake.operators import quality as Q
-    from aridlake.operators.ingest import current_station_versions
     return Q.column_violations(current_station_versions(Star(spark, data_dir).feeds.registry))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys occurring more than once in the raw feeds."""
-    from aridlake.operators import quality as Q
     f = Star(spark, data_dir).feeds
     return Q.duplicate_keys(f.observations, f.readings, f.notifications, f.registry)
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed station ids with no registry station."""
-    from aridlake.operators import quality as Q
     f = Star(spark, data_dir).feeds
     return Q.orphan_facts(f.observations, f.readings, f.notifications, f.registry)
 
 
 def verify_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored KPIs out of range or disagreeing with their formula."""
-    from aridlake.operators import quality as Q
     return Q.verify_kpis(Star(spark, data_dir).report_facts)
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows missing their calendar, station or region."""
-    from aridlake.operators import quality as Q
     star = Star(spark, data_dir)
     return Q.integrity_report(star.report_facts, star.calendar, star.station_dim,
                               star.region_dim)
@@ -382,7 +373,6 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station zones missing from the region list."""
-    from aridlake.operators import quality as Q
     star = Star(spark, data_dir)
     return Q.region_coverage(star.current, star.feeds.zones)
 
@@ -392,50 +382,42 @@ def region_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly readings rolled up to station-days."""
-    from aridlake.operators import readings as RD
     return RD.daily_rollup(Star(spark, data_dir).reading_values)
 
 
 def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours covered and missing per station-day."""
-    from aridlake.operators import readings as RD
     return RD.completeness(Star(spark, data_dir).reading_keys)
 
 
 def readings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late readings and worst delay per station-day."""
-    from aridlake.operators import readings as RD
     return RD.late_arrivals(Star(spark, data_dir).feeds.readings)
 
 
 def station_reading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading volume, share and re-sends per station in the raw feed."""
-    from aridlake.operators import readings as RD
     return RD.station_volume(Star(spark, data_dir).feeds.readings)
 
 
 def stations_reporting_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per day."""
-    from aridlake.operators import readings as RD
     return RD.stations_reporting(Star(spark, data_dir).reading_keys)
 
 
 def zone_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate temperature quantiles per zone and month."""
-    from aridlake.operators import readings as RD
     star = Star(spark, data_dir)
     return RD.zone_quantiles(star.reading_values, star.current)
 
 
 def readings_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Fixed-size uniform sample of clean readings."""
-    from aridlake.operators import readings as RD
     return RD.sample(Star(spark, data_dir).reading_values, n, seed)
 
 
 def readings_observations_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor daily maximum against the submitted station-day maximum."""
-    from aridlake.operators import readings as RD
     star = Star(spark, data_dir)
     return RD.reconcile_with_observations(RD.daily_rollup(star.reading_values), star.days)
 
@@ -459,7 +441,6 @@ def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = TS.episodes(star.days, F.col("precipitations_jour") == 0, 11, {
         "_et0_h": F.sum(e_h), "_et0_n": F.count(e_h)})
     zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
-    from aridlake.operators.joins import lookup_join
     out = lookup_join(out, zones, out["station_id"] == zones["_sid"], "left")
     return out.select(
         "station_id", "zone_geo", "start_date", "end_date", "n_days",
@@ -474,8 +455,6 @@ def replace_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing maximum temperature and humidity imputed by the zone-season mean."""
-    from aridlake.functions import calendar as C
-    from aridlake.operators.joins import lookup_join
     star = Star(spark, data_dir)
     zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
     df = lookup_join(star.days, zones, star.days["station_id"] == zones["_sid"], "left")
@@ -503,22 +482,16 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full batch load into a fresh warehouse; rows written per table."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
     return W.warehouse_load(spark, data_dir, run_folder(spark, "warehouse"))
 
 
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice into the same warehouse and compare every table."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
     return W.warehouse_reload(spark, data_dir, run_folder(spark, "warehouse"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and overwrite the dashboard snapshot (refused on a repeated key)."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
     path = run_folder(spark, "dashboard") + "/mv_dashboard_kpis"
     snap = W.dashboard_refresh(spark, Star(spark, data_dir).dashboard, path)
     return snap.select(*W.REFRESH_COLUMNS)
@@ -526,9 +499,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard snapshot as a new version and switch readers at once."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
-    from aridlake.sources.storage import VersionedTable
     table = VersionedTable(spark, run_folder(spark, "dashboard") + "/mv_dashboard_kpis")
     snap = W.dashboard_refresh_concurrent(spark, Star(spark, data_dir).dashboard, table)
     return snap.select(*W.REFRESH_COLUMNS)
@@ -536,15 +506,12 @@ def dashboard_refresh_concurrent(spark: SparkSession, data_dir: str) -> DataFram
 
 def _default_cutoff(star: Star, days: int = 30):
     """Default cutoff of the incremental jobs: the last submission minus ``days`` days."""
-    import datetime as dt
     last = star.feeds.observations.agg(F.max("submitted_at")).first()[0]
     return last - dt.timedelta(days=days)
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Store the fact as of ``cutoff``, then append the station-days that arrived after."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
     star = Star(spark, data_dir)
     cutoff = cutoff or _default_cutoff(star)
     path = run_folder(spark, "fact") + "/fait_releves_climatiques"
@@ -556,9 +523,6 @@ def fact_incremental_append(spark: SparkSession, data_dir: str, cutoff=None) ->
 
 def fact_merge_resubmissions(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Store the fact as of ``cutoff``, then merge in all later submissions."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
-    from aridlake.sources.storage import VersionedTable
     star = Star(spark, data_dir)
     cutoff = cutoff or _default_cutoff(star)
     table = VersionedTable(spark, run_folder(spark, "fact") + "/fait_releves_climatiques")
@@ -568,16 +532,12 @@ def fact_merge_resubmissions(spark: SparkSession, data_dir: str, cutoff=None) ->
 
 def kpi_report_pack(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The five standing KPI reports published from one fact snapshot."""
-    from aridlake.plans import warehouse as W
-    from aridlake.session import run_folder
     return W.kpi_report_pack(spark, Star(spark, data_dir), run_folder(spark, "reports"), as_of)
 
 
 def dimension_load_if_empty(spark: SparkSession, data_dir: str, stored_path: str | None = None
                             ) -> DataFrame:
     """Reuse the stored station table if it has rows, else store the fresh dimension."""
-    from aridlake.session import run_folder
-    from aridlake.sources.storage import VersionedTable
     path = stored_path or (run_folder(spark, "dimensions") + "/dim_station")
     table = VersionedTable(spark, path)
     stored = table.read()
@@ -591,8 +551,6 @@ def dimension_load_if_empty(spark: SparkSession, data_dir: str, stored_path: str
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four star tables as CSV folders and check each round trip."""
-    from aridlake.session import run_folder
-    from aridlake.sources import exports as E
     star = Star(spark, data_dir)
     root = run_folder(spark, "csv_export")
     tables = [("dim_temps", star.calendar), ("dim_station", star.station_dim),
@@ -610,8 +568,6 @@ def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day facts in the legacy readings-feed layout, written as CSV."""
-    from aridlake.session import run_folder
-    from aridlake.sources import exports as E
     df = Star(spark, data_dir).report_facts.select(
         F.date_format(F.to_timestamp_ntz(F.col("obs_date").cast("string")),
                       "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
@@ -625,8 +581,6 @@ def readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notifications_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One normalised notification per station-day, written as JSON Lines."""
-    from aridlake.session import run_folder
-    from aridlake.sources import exports as E
     n = Star(spark, data_dir).notifications.clean.where(F.col("precip_mm").isNotNull())
     rain = F.col("precip_mm")
     severity = K.rain_severity(rain)
@@ -639,8 +593,6 @@ def notifications_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_master_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension in the station-master layout, written as CSV."""
-    from aridlake.session import run_folder
-    from aridlake.sources import exports as E
     df = Star(spark, data_dir).station_dim.select(
         F.col("id_station").alias("ID_Station"), F.col("nom_station").alias("Nom_Station"),
         F.col("ville").alias("Ville"), F.col("altitude").alias("Altitude"),
@@ -664,7 +616,6 @@ def station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, data_dir)
     gaps = TS.data_gaps(star.days)
     zones = star.current.select(F.col("station_id").alias("_sid"), "zone_geo")
-    from aridlake.operators.joins import lookup_join
     out = lookup_join(gaps, zones, gaps["station_id"] == zones["_sid"], "left")
     return out.select("station_id", "zone_geo", "gap_start", "gap_end", "n_missing_days")
 
