@@ -13,22 +13,19 @@ compared with the group's leaders only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aridlake.llm.text import WORD, join_salted, saved
 
-PLACES, BANDS = 96, 24
-"""Places of a signature, and the bands they form: 0.8 similar texts share none once in 300,000 times."""
+PLACES, BANDS = 80, 20
+"""Places of a signature, and the bands they form: 0.8 similar texts share none once in 38,000 times."""
 
-FIND_WORDS = re.compile(WORD).findall
-CACHED_WORDS = 300_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,17 +41,27 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, for the words met last."""
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BYTE = _mix(np.arange(1, 257, dtype=np.uint64) * ODD)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+@lru_cache(maxsize=8)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``ODD`` and of its inverse modulo 2 ** 64."""
+    def up(base: int) -> np.ndarray:
+        return np.cumprod(np.concatenate([[np.uint64(1)], np.full(length, base, np.uint64)]))
 
-HASHES = WordHashes()
+    return up(int(ODD)), up(pow(int(ODD), -1, 2**64))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word, from one polynomial over the text's bytes."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True))
+    begin, end = edges[::2], edges[1::2]
+    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * powers[:len(data)])])
+    return _mix((sums[end] - sums[begin]) * inverse[begin])
 
 
 def shingles(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,15 +69,14 @@ def shingles(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer words is one run.
     """
-    words = FIND_WORDS(text)
-    if not words:
+    words = word_hashes(text)
+    if not len(words):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    each = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
     count = max(1, len(words) - size + 1)
     runs = np.zeros(count, np.uint64)
     for i in range(min(size, len(words))):
-        runs = _mix(runs * ODD + each[i:i + count])
-    return np.unique(runs, return_counts=True)
+        runs = runs * ODD + words[i:i + count]
+    return np.unique(_mix(runs), return_counts=True)
 
 
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
