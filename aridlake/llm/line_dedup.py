@@ -80,8 +80,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              min_words: int = 50) -> DataFrame:
     """Delete every passage of ``min_words`` words or more that occurred before.
 
-    A passage is a run of whole lines; lines without words inside it do not
-    matter. Its first occurrence, in the document with the smallest id, stays.
+    A passage is a run of whole lines; lines without words do not matter, and
+    some of them may stay where a passage went. Its first occurrence, in the document with the smallest id, stays.
     Returns all rows and columns of ``docs`` with the shortened text, and adds
     ``removed_lines``, the numbers (from 0) of the lines that went; a column of
     that name is replaced. A text that loses all its lines becomes empty.
