@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from aridlake.llm.text import join_salted, saved, word_count
 
-def _lines_needed(words: Column, min_words: int) -> Column:
-    """How many of the first entries of ``words`` add up to ``min_words``; null if all do not."""
+def _shortest_run(words: Column, min_words: int) -> Column:
+    """How many of the first entries of ``words`` it takes to reach ``min_words``, and their sum."""
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("lines"))
-    total = F.aggregate(words, start, lambda run, n: F.when(run["words"] >= min_words, run).otherwise(
+    return F.aggregate(words, start, lambda run, n: F.when(run["words"] >= min_words, run).otherwise(
         F.struct((run["words"] + n).alias("words"), (run["lines"] + 1).alias("lines"))))
-    return F.when(total["words"] >= min_words, total["lines"])
 
 
 def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
@@ -36,26 +35,30 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
     columns = lines.select("_id", "_doc", *[F.transform("_lines", lambda x: x[c]).alias(f"_{c}")
                                             for c in ("pos", "hash", "words")])
 
-    def around(i: Column) -> Column:
-        """First and last line of the windows that begin and end at line ``i``, from 1."""
-        down = _lines_needed(F.slice("_words", i, F.lit(min_words)), min_words)
+    def runs(i: Column) -> Column:
+        """The runs from line ``i``, counted from 1, downwards and upwards."""
         top = F.greatest(i - min_words + 1, F.lit(1))
-        up = _lines_needed(F.reverse(F.slice("_words", top, i - top + 1)), min_words)
-        without_last = F.aggregate(F.slice("_words", i - up + 1, up - 1), F.lit(0).cast("long"), lambda a, n: a + n)
-        return F.array(F.struct(i.alias("a"), (i + down - 1).alias("b")),
-                       F.struct(F.when(without_last >= min_words, i - up + 1).alias("a"), i.alias("b")))
+        return F.struct(i.alias("i"), _shortest_run(F.slice("_words", i, F.lit(min_words)), min_words).alias("down"),
+                        _shortest_run(F.reverse(F.slice("_words", top, i - top + 1)), min_words).alias("up"))
 
-    spans = columns.where(F.size("_words") > 0).select("*", F.filter(
-        F.flatten(F.transform(F.sequence(F.lit(1), F.size("_words")), around)),
-        lambda w: w["a"].isNotNull() & w["b"].isNotNull()).alias("_spans"))
+    def spans(x: Column) -> Column:
+        """First and last line of the runs that are long enough; an upward one only if no downward one equals it."""
+        without_last = x["up"]["words"] - F.get("_words", x["i"] - 1)
+        return F.array(
+            F.struct(x["i"].alias("a"), F.when(x["down"]["words"] >= min_words, x["i"] + x["down"]["lines"] - 1).alias("b")),
+            F.struct((x["i"] - x["up"]["lines"] + 1).alias("a"), F.when(without_last >= min_words, x["i"]).alias("b")))
+
+    found = columns.select("*", F.when(F.size("_words") > 0, F.filter(F.flatten(F.transform(
+        F.transform(F.sequence(F.lit(1), F.size("_words")), runs), spans)), lambda w: w["b"].isNotNull())).alias("_spans"))
 
     def window(w: Column) -> Column:
         hashes = F.slice("_hash", w["a"], w["b"] - w["a"] + 1)
         return F.struct(F.get("_pos", w["a"] - 1).alias("start"), F.get("_pos", w["b"] - 1).alias("end"),
                         F.xxhash64(hashes).alias("key"), F.array_min(hashes).alias("mark"))
 
-    return spans.select("_id", "_doc", F.explode(F.transform("_spans", window)).alias("w")).select(
-        "_id", "_doc", "w.*")
+    # A plain explode would get a filter on its array, which computes all windows once more.
+    return found.select("_id", "_doc", F.explode_outer(F.transform("_spans", window)).alias("w")).where(
+        "w is not null").select("_id", "_doc", "w.*")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
