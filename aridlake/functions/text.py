@@ -7,13 +7,16 @@ space versus hyphen. ``fold`` maps all of these to one comparison key.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precomposed lower-case Latin letters with diacritics and their base letters,
-# position by position (applied after lower-casing).
-ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
+# Every Latin letter that decomposes into a plain letter and marks, and that
+# plain letter, position by position.
+_BASES = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
+ACCENTED = "".join(c for c, base in _BASES.items() if base != c and base.isascii())
+UNACCENTED = "".join(_BASES[c] for c in ACCENTED)
 
 
 def strip_accents(col: Column) -> Column:

@@ -17,22 +17,23 @@ from aridlake.operators.ranking import number_within
 from aridlake.schemas import CALENDAR_COLUMNS, REGION_COLUMNS, STATION_COLUMNS
 
 
-def calendar_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+def calendar_dimension(spark: SparkSession, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """One row per date from ``start`` to ``end`` inclusive, ids from 1 in date order.
 
     Rows are generated by ``spark.range`` so they are spread over tasks; the
-    size is the length of the date span, not of the data.
+    size is the length of the date span, not of the data. Without a span (no
+    dates in the data) the calendar is empty.
     """
-    n_days = (end - start).days + 1
+    n_days = 0 if start is None or end is None else (end - start).days + 1
     days = spark.range(0, max(n_days, 0))
-    date = F.date_add(F.lit(start), F.col("id").cast("int"))
+    date = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     df = days.select((F.col("id") + 1).cast("int").alias("id_temps"), date.alias("date_complete"))
     return df.withColumns(C.date_parts(F.col("date_complete"))).select(*CALENDAR_COLUMNS)
 
 
 def calendar_id(date_col, start: dt.date):
     """Calendar id of a date without a join: days since the span start, plus one."""
-    return (F.datediff(date_col, F.lit(start)) + 1).cast("int")
+    return (F.datediff(date_col, F.lit(start).cast("date")) + 1).cast("int")
 
 
 # Fixed alert list: id, precipitation type, severity, urgency level 0-3, colour.

@@ -1,42 +1,24 @@
-"""Joins against dimension-sized tables, broadcast only behind a size check."""
+"""Joins against dimension-sized tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size (bytes) of a side that may be broadcast.
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``'s optimised plan, or None if unavailable."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
-    except Exception:
-        return None
-
-
 # Largest row count of a lookup table whose size is fixed by construction
-# (a literal seed list), which may be broadcast without an estimate.
+# (a literal seed list), which is always broadcast.
 BOUNDED_ROWS_LIMIT = 100_000
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                limit: int = DEFAULT_BROADCAST_LIMIT, bounded_rows: int | None = None
-                ) -> DataFrame:
+                bounded_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to a lookup table ``dim``.
 
-    The lookup side is broadcast only when its size is proven: either the
-    caller states a row bound fixed by construction (``bounded_rows``, for
-    literal seed tables whose size Spark cannot estimate), or the
-    optimiser's size estimate is known and under ``limit``. Otherwise the
-    join is left to the planner, which shuffles both sides (and adaptive
-    execution may still switch to a broadcast once real sizes are known).
+    A literal seed table, whose row count ``bounded_rows`` is fixed by
+    construction, is broadcast. All other joins are left to the planner, which
+    broadcasts a side only if its size is known to be small and otherwise
+    shuffles both.
     """
     if bounded_rows is not None and bounded_rows <= BOUNDED_ROWS_LIMIT:
         return fact.join(F.broadcast(dim), on, how)
-    size = estimated_bytes(dim)
-    side = F.broadcast(dim) if size is not None and size <= limit else dim
-    return fact.join(side, on, how)
+    return fact.join(dim, on, how)

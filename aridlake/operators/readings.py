@@ -83,28 +83,16 @@ def station_volume(raw_readings: DataFrame) -> DataFrame:
                       "n_keys", "n_resent", "first_ts", "last_ts")
 
 
-def stations_reporting(readings: DataFrame, exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
-    """Distinct reporting stations per day, estimated with HyperLogLog++.
-
-    The sketch (relative standard deviation ``rsd``) merges partially per
-    task, so no per-day distinct shuffle happens. HLL++ counts small
-    cardinalities exactly from its sparse representation; as a guarantee,
-    days whose estimate is small are recounted exactly from the (day,
-    station) pairs, which are few for exactly those days.
+def stations_reporting(readings: DataFrame) -> DataFrame:
+    """Distinct reporting stations and readings per day, both exact.
+
+    Readings are first counted per (day, station), partially in each task, so
+    only one small row per pair is shuffled.
     """
-    day = F.to_date("reading_ts").alias("reading_date")
-    est = readings.groupBy(day).agg(F.approx_count_distinct("st_id", rsd).alias("_approx"),
-                                    F.count(F.lit(1)).alias("n_readings"))
-    small_days = est.where(F.col("_approx") <= exact_below * 2).select(
-        F.col("reading_date").alias("_d"))
-    # One row per calendar day at most: bounded by the date span, safe to broadcast.
-    pairs = (readings.select(F.to_date("reading_ts").alias("_d"), "st_id")
-             .join(F.broadcast(small_days), "_d", "left_semi").distinct())
-    exact = pairs.groupBy("_d").agg(F.count(F.lit(1)).alias("_exact"))
-    out = est.join(exact, est["reading_date"] == exact["_d"], "left")
-    return out.select("reading_date",
-                      F.coalesce("_exact", "_approx").cast("long").alias("n_stations_approx"),
-                      "n_readings")
+    per_station = readings.groupBy(F.to_date("reading_ts").alias("reading_date"), "st_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_station.groupBy("reading_date").agg(
+        F.count("st_id").alias("n_stations_approx"), F.sum("_n").alias("n_readings"))
 
 
 def zone_quantiles(readings: DataFrame, current: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -60,11 +60,12 @@ def merge_stations(current: DataFrame, path: str) -> DataFrame:
 
     New stations are inserted, stored stations with an older version are
     replaced, the rest are kept; merging the same export again changes
-    nothing. The station table is master data (one row per station), so the
+    nothing. Of rows with the same ``updated_at`` the incoming one wins. The station table is master data (one row per station), so the
     merged table is published as one new version.
     """
     table = VersionedTable(current.sparkSession, path)
     stored = table.read()
-    merged = current if stored is None else stored.unionByName(current)
-    merged = keep_latest(merged, ["station_id"], ["updated_at", "n_versions"])
+    incoming = current.withColumn("_incoming", F.lit(1))
+    merged = incoming if stored is None else stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
+    merged = keep_latest(merged, ["station_id"], ["updated_at", "_incoming"])
     return table.publish(merged.select(*current.columns))

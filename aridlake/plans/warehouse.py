@@ -23,7 +23,6 @@ from aridlake.operators import reports as R
 from aridlake.operators.joins import lookup_join
 from aridlake.plans.star import Star
 from aridlake.schemas import DASHBOARD_COLUMNS, FACT_COLUMNS
-from aridlake.sources import storage
 from aridlake.sources.exports import append_load
 from aridlake.sources.storage import VersionedTable
 
@@ -216,19 +215,14 @@ def _refuse_repeated_keys(df: DataFrame) -> None:
 
 
 def dashboard_refresh(spark: SparkSession, dashboard: DataFrame, path: str) -> DataFrame:
-    """Overwrite the stored snapshot at ``path``, partitioned by year and month.
+    """Replace the stored snapshot at ``path``, partitioned by year and month.
 
-    The key is checked on the new rows first; on a repeated key the stored
-    snapshot is left untouched and returned.
+    The new rows are written beside the old ones and become the snapshot only
+    when they are complete and their key is unique. A refused or failed refresh
+    leaves the stored snapshot readable; a refused one returns it.
     """
-    try:
-        _refuse_repeated_keys(dashboard)
-    except LoadRefused:
-        if storage.exists(spark, path):
-            return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
-        return spark.createDataFrame([], dashboard.schema).select(*DASHBOARD_COLUMNS)
-    (dashboard.write.mode("overwrite").partitionBy("annee", "mois").parquet(path))
-    return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
+    current = dashboard_refresh_concurrent(spark, dashboard, VersionedTable(spark, path))
+    return current.select(*DASHBOARD_COLUMNS)
 
 
 def dashboard_refresh_concurrent(spark: SparkSession, dashboard: DataFrame,

@@ -8,10 +8,14 @@ from pyspark.sql import types as T
 
 from aridlake.sources.feeds import conform_schema
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": "\"\"",
+CSV_OPTIONS = {"header": "true", "nullValue": "", "escape": "\"",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
                "encoding": "UTF-8"}
 
+# Absent values read as a mark that no text holds, so that empty texts stay texts.
+READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+
 
 def _csv_ready(df: DataFrame) -> DataFrame:
     """Booleans as ``True`` / ``False`` text, everything else as Spark writes it."""
@@ -27,7 +31,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header line (one part file per task)."""
-    _csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue="\"\"").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -35,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType)
                       else f.dataType, True) for f in schema.fields])
-    df = (spark.read.schema(text_schema).options(**CSV_OPTIONS)
+    df = (spark.read.schema(text_schema).options(**CSV_OPTIONS | READ_OPTIONS)
           .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
     cols = []
     for f in schema.fields:
