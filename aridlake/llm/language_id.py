@@ -26,9 +26,9 @@ UNDETERMINED = "und"
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of the 1 to 4 character n-grams of a lower-case word and its borders."""
+    """Buckets of the two- and three-character n-grams of a lower-case word and its borders."""
     marked = f"<{word}>"
-    return [zlib.crc32(marked[i:i + n].encode()) % BUCKETS for n in (1, 2, 3, 4) for i in range(len(marked) - n + 1)]
+    return [zlib.crc32(marked[i:i + n].encode()) % BUCKETS for n in (2, 3) for i in range(len(marked) - n + 1)]
 
 
 @dataclass
