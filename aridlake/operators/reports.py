@@ -1,7 +1,7 @@
 """Dashboard views and KPI reports over the station-day fact.
 
 Reports join the fact only to the dimensions they need (an unused join is
-not eliminated by the optimiser) and every dimension join goes through the
+not eliminated by the optimiser) and every dimension join goes through
 ``lookup_join``. Aggregates are partial/final hash aggregates;
 means are exact (integer hundredths) and rounded half away from zero.
 """
