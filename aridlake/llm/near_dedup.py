@@ -8,7 +8,8 @@ sets. A run stops as soon as its next arrival is too late for every place.
 
 Signatures are cut into bands, and texts that share a band are compared exactly.
 Groups of texts that share one are never expanded into pairs: each member is
-compared with the group's leaders only.
+compared with the group's leaders, and with more of them if it is not yet in
+their class.
 """
 
 from __future__ import annotations
@@ -141,26 +142,55 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int32()))], ["node", "runs"])
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs ``(node, leader)`` to compare, from texts' ``node`` and ``bands``.
+def shared_bands(bands: DataFrame) -> DataFrame:
+    """Texts that share a band with another one: ``node``, ``groups``, ``known``.
 
-    Texts that share a band form a group. Its leaders are the smallest and the
-    largest node and the text that shares most bands with others, which is the
-    common origin where copies were edited separately. So the pairs grow with
-    the texts, not with the square of a group.
+    ``groups`` has each shared ``band`` with its number of texts ``n`` and its
+    smallest and largest node; ``known`` is the sum of ``n``. It is largest for the
+    common origin of copies that were edited separately.
     """
     places = bands.select("node", F.explode("bands").alias("band"))
     groups = places.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"),
                                         F.max("node").alias("high")).where("n > 1")
-    shared = saved(join_salted(places, groups, ["band"], F.col("node"), salts=4))
-    ends = shared.select("node", F.explode(F.array("low", "high")).alias("leader"))
-    large = shared.where("n > 3").select("node", "band", "n")
-    central = large.join(large.groupBy("node").agg(F.sum("n").alias("known")), "node")
-    leaders = central.groupBy("band").agg(F.max_by("node", F.struct("known", "node")).alias("leader"))
-    middle = join_salted(large, leaders, ["band"], F.col("node"), salts=4).select("node", "leader")
+    return join_salted(places, groups, ["band"], F.col("node"), salts=4).groupBy("node").agg(
+        F.collect_list(F.struct("band", "n", "low", "high")).alias("groups"), F.sum("n").alias("known"))
+
+
+def _in_large_groups(shared: DataFrame) -> DataFrame:
+    """One row per text and shared band of more than three texts, where the ends do not meet all others."""
+    own = [c for c in shared.columns if c != "groups"]
+    return shared.select(*own, F.explode("groups").alias("g")).where("g.n > 3").select(*own, "g.band")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``(node, leader)`` to compare first, from :func:`shared_bands`.
+
+    The leaders of a band are its smallest and largest node and the best known
+    text. So the pairs grow with the texts, not with the square of a group.
+    """
+    ends = shared.select("node", F.explode("groups").alias("g")).select(
+        "node", F.explode(F.array("g.low", "g.high")).alias("leader"))
+    large = _in_large_groups(shared)
+    best = large.groupBy("band").agg(F.max_by("node", F.struct("known", "node")).alias("leader"))
+    middle = join_salted(large, best, ["band"], F.col("node"), salts=4).select("node", "leader")
     return ends.unionByName(middle).where("node <> leader").distinct()
 
 
+def further_pairs(shared: DataFrame, roots: DataFrame, leaders: int = 16) -> DataFrame:
+    """Pairs ``(node, leader)`` for texts that the first leaders of a band left unconnected.
+
+    The band's texts are dealt into ``leaders`` parts, and the best known text of
+    each part leads. Texts already connected with a leader are not paired with it.
+    """
+    placed = _in_large_groups(shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    part = F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("part")
+    best = placed.groupBy("band", part).agg(
+        F.max_by(F.struct("node", "root"), F.struct("known", "node")).alias("best")).select(
+        "band", F.col("best.node").alias("leader"), F.col("best.root").alias("leader_root"))
+    return join_salted(placed, best, ["band"], F.col("node"), salts=4).where("root <> leader_root").select(
+        "node", "leader").distinct()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose sets of runs have at least this Jaccard similarity."""
     own = pairs.join(sets, "node")
@@ -206,11 +236,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = rows.where("node is not null").select("node", "text")
     bands = saved(texts.mapInArrow(lambda b: _bands(b, shingle_words), "node bigint, bands array<bigint>")
                   .dropDuplicates(["node"]))
-    pairs = saved(candidate_pairs(bands))
+    shared = saved(shared_bands(bands))
+    pairs = saved(candidate_pairs(shared))
     wanted = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     sets = saved(texts.join(wanted, "node", "left_semi").mapInArrow(
         lambda b: _sets(b, shingle_words), "node bigint, runs array<int>").dropDuplicates(["node"]))
     roots = connected(similar_pairs(pairs, sets, similarity))
+    further = further_pairs(shared, roots).join(pairs, ["node", "leader"], "left_anti")
+    roots = connected(roots.toDF("node", "leader").unionByName(similar_pairs(further, sets, similarity)))
 
     alone = rows.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"),
                                               F.lit(1).cast("long").alias("class_size"), "node")

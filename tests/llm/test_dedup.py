@@ -61,6 +61,21 @@ def test_near_duplicates_find_every_similar_pair(spark):
     assert {r.doc_id for r in kept.collect()} == {*parent.values(), 100, 101, 102, 103, None}
 
 
+def test_copies_of_copies_join_the_class_of_the_origin(spark):
+    origin = words(7, 300)
+    rows = [(0, " ".join(origin), "x")]
+    for copy in range(20):
+        first = list(origin)
+        first[copy * 14:copy * 14 + 20] = words(100 + copy, 20)
+        # Similar to the first copy, but no longer to the origin.
+        second = list(first)
+        at = (copy * 14 + 140) % 280
+        second[at:at + 20] = words(200 + copy, 20)
+        rows += [(1 + copy, " ".join(first), "x"), (101 + copy, " ".join(second), "x")]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 41)}
+
+
 def test_signatures_estimate_similarity():
     a, b = words(1, 400), words(1, 400)[:360] + words(2, 40)
     sets = [near_dedup.shingles(" ".join(x), 5) for x in (a, b)]
