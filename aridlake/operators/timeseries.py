@@ -88,6 +88,25 @@ def episodes(df: DataFrame, predicate, min_days: int, aggs: dict,
     return out.where(F.col("n_days") >= min_days).drop("_island")
 
 
+def first_alerts(episodes: DataFrame, alerts: DataFrame, lookback: int) -> DataFrame:
+    """Add the first alert of each episode and how many days ahead it came.
+
+    ``alerts`` has ``station_id``, ``alert_type`` and ``alert_at``. Those of an
+    episode are notified on a date from ``lookback`` days before its start to its
+    end. Both sides meet by station and date, so a station with a great many
+    alerts is first reduced to one row per date and type.
+    """
+    daily = alerts.groupBy("station_id", F.to_date("alert_at").alias("_day"), "alert_type").agg(
+        F.min("alert_at").alias("alert_at"))
+    key = ["kind", "station_id", "start_date", "end_date"]
+    days = episodes.select(*key, F.explode(F.sequence(F.date_sub("start_date", lookback), "end_date")).alias("_day"))
+    found = days.join(daily, ["station_id", "_day"], "left").groupBy(*key).agg(
+        F.min(F.when(F.col("alert_at").isNotNull(), F.struct("alert_at", "alert_type"))).alias("_first"))
+    at = F.col("_first.alert_at")
+    return found.select(*key, at.alias("first_alert_at"), F.col("_first.alert_type").alias("alert_type"),
+                        F.datediff("start_date", F.to_date(at)).alias("lead_days"))
+
+
 def replace_outliers(kept: DataFrame, lo: float = -50, hi: float = 60, days: int = 7) -> DataFrame:
     """Replace out-of-range maximum temperatures by the prior ``days``-day mean.
 

@@ -22,7 +22,7 @@ from aridlake.operators import quality as Q
 from aridlake.operators import readings as RD
 from aridlake.operators import reports as R
 from aridlake.operators import timeseries as TS
-from aridlake.operators.ingest import current_station_versions
+from aridlake.operators.ingest import clean_readings, current_station_versions, normalise_notifications
 from aridlake.operators.joins import lookup_join
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
@@ -347,6 +347,11 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.column_violations(current_station_versions(Star(spark, data_dir).feeds.registry))
 
 
+def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inconsistency of the feeds, appended to one audit table."""
+    return W.audit_log(spark, data_dir, run_folder(spark, "audit"))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys occurring more than once in the raw feeds."""
     f = Star(spark, data_dir).feeds
@@ -448,6 +453,24 @@ def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_et0_n") > 0, N.units_to_decimal(F.col("_et0_h"), 2, 8)).alias("et0_total"))
 
 
+def alert_lead_time(spark: SparkSession, data_dir: str, lookback: int = 7) -> DataFrame:
+    """How many days ahead of each heat wave or drought a station's first alert was notified.
+
+    A rain alert is a notification above RAS, a heat alert a reading above 40 °C;
+    versions that were replaced later count too.
+    """
+    feeds = Star(spark, data_dir).feeds
+    span = ["station_id", "start_date", "end_date"]
+    episodes = heatwave_episodes(spark, data_dir).select(F.lit("heat").alias("kind"), *span).unionByName(
+        drought_episodes(spark, data_dir).select(F.lit("drought").alias("kind"), *span))
+    rain = normalise_notifications(feeds.notifications).where(
+        F.col("notif_date").isNotNull() & F.col("severity_index").isin("Jaune", "Orange", "Rouge")).select(
+        F.col("station_code").alias("station_id"), F.lit("rain").alias("alert_type"), F.col("issued_at").alias("alert_at"))
+    heat = clean_readings(feeds.readings).where(F.col("reading_ts").isNotNull() & (F.col("temp_c") > 40)).select(
+        F.col("st_id").alias("station_id"), F.lit("heat").alias("alert_type"), F.col("received_at").alias("alert_at"))
+    return TS.first_alerts(episodes, rain.unionByName(heat), lookback)
+
+
 def replace_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-range maximum temperatures replaced by the prior seven-day mean."""
     return TS.replace_outliers(Star(spark, data_dir).observations_kept.clean)

@@ -2,7 +2,8 @@
 
 ``Star`` builds each table on first use and memoises the DataFrame (not its
 data), so a job touches only the feeds and steps it needs and Catalyst sees
-one plan from the Parquet scans to the result.
+one plan from the Parquet scans to the result. Only the numbered fact is stored
+on the way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from aridlake.operators import dimensions as D
 from aridlake.operators import facts as FA
 from aridlake.operators import ingest as I
 from aridlake.operators import reports as R
+from aridlake.schemas import FACT_COLUMNS
+from aridlake.session import run_folder
 from aridlake.sources.feeds import Feeds
 
 
@@ -102,9 +105,11 @@ class Star:
     # ---------------------------------------------------------------- facts and views
     @cached_property
     def facts(self) -> DataFrame:
-        return FA.station_day_facts(self.days, self.current, self.feeds.zones,
-                                    self.notifications.clean, self.span[0],
-                                    heat_threshold=self.heat_threshold)
+        """The fact with ``id_releve``. Numbering reads its rows several times, so they
+        are stored in the shared folder first."""
+        path = run_folder(self.spark, "facts")
+        self.report_facts.drop("id_releve").write.parquet(path)
+        return FA.number_rows_by_date(self.spark.read.parquet(path)).select(*FACT_COLUMNS)
 
     @cached_property
     def report_facts(self) -> DataFrame:

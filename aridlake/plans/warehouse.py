@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aridlake.operators import facts as FA
-from aridlake.operators.ingest import observations_ingest
+from aridlake.operators.ingest import current_station_versions, observations_ingest
 from aridlake.operators import quality as Q
 from aridlake.operators import reports as R
 from aridlake.operators.joins import lookup_join
@@ -96,6 +97,18 @@ def _audit_rows(run_id: str, table: str, df: DataFrame, key: list[str], rule: st
                      .alias("value"))
 
 
+def load_violations(star: Star, run_id: str) -> DataFrame:
+    """Audit rows of one load: broken rules, oversized measures and quarantined rows."""
+    kept, fact = star.observations_kept.clean, "fait_releves_climatiques"
+    day = ["station_id", "obs_date"]
+    parts = [_audit_rows(run_id, fact, Q.constraint_violations(kept), day, "rule", "value"),
+             _audit_rows(run_id, fact, Q.overflow_violations(kept), day, "rule", "value"),
+             _audit_rows(run_id, fact, star.observations.quarantine, day, "reason"),
+             _audit_rows(run_id, "dim_station", star.stations.quarantine, ["station_id"], "reason"),
+             _audit_rows(run_id, "dim_region", star.regions.quarantine, ["id_region"], "reason")]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def warehouse_load(spark: SparkSession, data_dir: str, root: str,
                    loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the feeds under ``data_dir`` into the warehouse at ``root``.
@@ -104,85 +117,95 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
     region and alert tables are loaded only when empty; calendar, station,
     fact and dashboard are replaced. The fact must have a unique
     (station_id, obs_date) and valid calendar, region and station keys;
-    otherwise ``LoadRefused`` is raised before anything is committed.
-    Violations and quarantined rows are appended to ``audit_log``; counts
-    and elapsed time to ``load_log``.
+    otherwise ``LoadRefused`` is raised. All tables are written and checked
+    before the first one is committed, so a refused or failed load changes none.
+    Violations and quarantined rows are appended to ``audit_log``, also when the
+    load is refused, with the reason; counts and elapsed time to ``load_log``.
     """
     started = time.time()
     run_id = uuid.uuid4().hex
     wh = Warehouse(spark, root)
     star = Star(spark, data_dir)
-
-    calendar = star.calendar
-    region = star.regions
-    stations = star.stations
-    facts = star.facts.persist()
-    dashboard = R.dashboard_kpis(facts, stations.clean, region.clean, star.alert_dim)
-
-    # Validation before anything is published.
-    if check_unique(facts, ["station_id", "obs_date"]) > 0:
-        raise LoadRefused("fact repeats (station_id, obs_date)")
-    stored_region = wh.read("dim_region")
-    region_known = stored_region if stored_region is not None else region.clean
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    wh.append_log("audit_log", load_violations(star, run_id))
+
+    def require(holds: bool, table: str, rule: str) -> None:
+        if not holds:
+            wh.append_log("audit_log", spark.createDataFrame(
+                [(run_id, table, None, rule, None)],
+                "run_id string, table_name string, row_key string, rule string, value string"))
+            raise LoadRefused(f"{table}: {rule}")
+
+    commits, tables = [], {}
+
+    def stage(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        tables[name], commit = wh.table(name).prepare(df, partition_by)
+        commits.append(commit)
+        return tables[name]
+
+    def keep_or_stage(name: str, df: DataFrame) -> DataFrame:
+        stored = wh.read(name)
+        if stored is None or stored.isEmpty():
+            return stage(name, df)
+        tables[name] = stored
+        return stored
+
+    calendar = stage("dim_temps", star.calendar)
+    region = keep_or_stage("dim_region", star.region_dim)
+    alerts = keep_or_stage("dim_alerte", star.alert_dim)
+    stations = stage("dim_station", star.station_dim)
+    stored_fact = apply_defaults(_with_month(star.facts, "obs_date"), stamp)
+    facts = stage("fait_releves_climatiques", stored_fact.select(
+        *FACT_COLUMNS, *LOAD_STAMPS, "annee", "mois"), ["annee", "mois"]).select(*FACT_COLUMNS)
+    require(check_unique(facts, ["station_id", "obs_date"]) == 0, "fait_releves_climatiques",
+            "repeated (station_id, obs_date)")
     # All three foreign keys in one pass over the fact.
     keys = Q.integrity_report(facts, calendar, star.current.withColumnRenamed(
-        "station_id", "id_station"), region_known).first()
-    if keys.erreurs_temps:
-        raise LoadRefused("fact holds an id_temps absent from the calendar")
-    if keys.erreurs_station:
-        raise LoadRefused("fact holds a station absent from the station table")
-    if keys.erreurs_region:
-        raise LoadRefused("fact holds an id_region absent from the region table")
-    if check_unique(dashboard, ["date_complete", "nom_station"]) > 0:
-        raise LoadRefused("dashboard repeats (date_complete, nom_station)")
-
-    # Publication: dimensions first, then the fact, then the dashboard snapshot.
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    wh.table("dim_temps").publish(calendar)
-    if wh.table("dim_region").is_empty():
-        wh.table("dim_region").publish(region.clean)
-    if wh.table("dim_alerte").is_empty():
-        wh.table("dim_alerte").publish(star.alert_dim)
-    wh.table("dim_station").publish(stations.clean)
-    fact_cols = FACT_COLUMNS + list(LOAD_STAMPS) + ["annee", "mois"]
-    stored_fact = apply_defaults(_with_month(facts, "obs_date"), stamp)
-    fact_pub = wh.table("fait_releves_climatiques").publish(
-        stored_fact.select(*fact_cols), partition_by=["annee", "mois"])
-    wh.table("mv_dashboard_kpis").publish(dashboard, partition_by=["annee", "mois"])
-    facts.unpersist()
-
-    # Audit rows for every violation and quarantined row of this run.
-    violations = Q.constraint_violations(star.observations_kept.clean)
-    audit = _audit_rows(run_id, "fait_releves_climatiques", violations,
-                        ["station_id", "obs_date"], "rule", "value")
-    audit = audit.unionByName(_audit_rows(run_id, "fait_releves_climatiques",
-                                          star.observations.quarantine,
-                                          ["station_id", "obs_date"], "reason"))
-    audit = audit.unionByName(_audit_rows(run_id, "dim_station", stations.quarantine,
-                                          ["station_id"], "reason"))
-    audit = audit.unionByName(_audit_rows(run_id, "dim_region", region.quarantine,
-                                          ["id_region"], "reason"))
-    wh.append_log("audit_log", audit)
-
-    n_obs_rows = star.feeds.observations.count()
-    n_facts = fact_pub.count()
-    counts = {
-        "dim_temps": (wh.read("dim_temps").count(), 0),
-        "dim_station": (wh.read("dim_station").count(), stations.quarantine.count()),
-        "dim_region": (wh.read("dim_region").count(), 0),
-        "dim_alerte": (wh.read("dim_alerte").count(), 0),
-        "fait_releves_climatiques": (n_facts, n_obs_rows - n_facts),
-        "mv_dashboard_kpis": (wh.read("mv_dashboard_kpis").count(),
-                              n_facts - wh.read("mv_dashboard_kpis").count()),
-    }
+        "station_id", "id_station"), region).first()
+    for column, missing in [("id_temps", keys.erreurs_temps), ("station_id", keys.erreurs_station),
+                            ("id_region", keys.erreurs_region)]:
+        require(not missing, "fait_releves_climatiques", f"unknown {column}")
+    dashboard = stage("mv_dashboard_kpis", R.dashboard_kpis(facts, stations, region, alerts), ["annee", "mois"])
+    require(check_unique(dashboard, ["date_complete", "nom_station"]) == 0, "mv_dashboard_kpis",
+            "repeated (date_complete, nom_station)")
+    for commit in commits:
+        commit()
+
+    n_rows = {name: tables[name].count() for name in TABLES}
+    n_facts = n_rows["fait_releves_climatiques"]
+    quarantined = {"dim_station": star.stations.quarantine.count(),
+                   "fait_releves_climatiques": star.feeds.observations.count() - n_facts,
+                   "mv_dashboard_kpis": n_facts - n_rows["mv_dashboard_kpis"]}
     elapsed = time.time() - started
-    rows = [(t, int(counts[t][0]), int(counts[t][1])) for t in TABLES]
+    rows = [(t, n_rows[t], quarantined.get(t, 0)) for t in TABLES]
     result = spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined bigint")
     wh.append_log("load_log", result.withColumns({
         "run_id": F.lit(run_id), "elapsed_s": F.lit(elapsed), "loaded_at": F.lit(stamp)}))
     return result
 
 
+def audit_log(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Append every inconsistency of the feeds to the audit table at ``root``; returns this run's rows.
+
+    These are station-days that break a rule or do not fit the fact's columns,
+    current station rows that break one, and station ids that no station has.
+    """
+    run_id = uuid.uuid4().hex
+    star = Star(spark, data_dir)
+    feeds, kept = star.feeds, star.observations_kept.clean
+    days = Q.constraint_violations(kept).unionByName(Q.overflow_violations(kept)).withColumn(
+        "table_name", F.lit("daily_observations"))
+    stations = Q.station_violations(current_station_versions(feeds.registry)).withColumn(
+        "table_name", F.lit("station_registry"))
+    unknown = Q.orphan_facts(feeds.observations, feeds.readings, feeds.notifications, feeds.registry).select(
+        "table_name", "station_id", F.lit("unknown_station").alias("rule"))
+    found = days.unionByName(stations, allowMissingColumns=True).unionByName(unknown, allowMissingColumns=True)
+    log = Warehouse(spark, root)
+    log.append_log("feed_audit", found.select(F.lit(run_id).alias("run_id"), "table_name", "station_id",
+                                              "obs_date", "rule", "value"))
+    return spark.read.parquet(f"{log.root}/feed_audit").where(F.col("run_id") == run_id)
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-independent content hash of a table (load stamps excluded)."""
     cols = [c for c in df.columns if c not in LOAD_STAMPS]

@@ -79,7 +79,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType):
     return conform_schema(fixed, schema)
 
 
-def append_load(df: DataFrame, path: str, batch_rows: int = 5000,
+def append_load(df: DataFrame, path: str, batch_rows: int = 5_000_000,
                 partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path`` in files of at most ``batch_rows`` rows."""
     writer = df.write.mode("append").option("maxRecordsPerFile", batch_rows)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,14 @@ class VersionedTable:
         write_text(self.spark, f"{self.commits}/{nxt:020d}.json", json.dumps(record))
         return nxt
 
+    def prepare(self, df: DataFrame, partition_by: list[str] | None = None
+                ) -> tuple[DataFrame, Callable[[], int]]:
+        """Stage ``df``; returns the staged rows and a function that commits them."""
+        location = self.stage(df, partition_by)
+        columns = [[f.name, f.dataType.simpleString()] for f in df.schema.fields]
+        staged = _typed(self.spark.read.option("basePath", location).parquet(location), columns)
+        return staged, lambda: self.commit(location, columns)
+
     def publish(self, df: DataFrame, partition_by: list[str] | None = None,
                 validate=None) -> DataFrame:
         """Stage ``df``, validate the staged data, then commit it.
@@ -132,10 +141,8 @@ class VersionedTable:
         ``validate`` receives the staged DataFrame and raises to refuse the
         version; readers then stay on the previous version.
         """
-        location = self.stage(df, partition_by)
-        columns = [[f.name, f.dataType.simpleString()] for f in df.schema.fields]
-        staged = _typed(self.spark.read.option("basePath", location).parquet(location), columns)
+        staged, commit = self.prepare(df, partition_by)
         if validate is not None:
             validate(staged)
-        self.commit(location, columns)
+        commit()
         return staged

@@ -110,10 +110,12 @@ def readings_heat_alerts(spark: SparkSession, landing: str, registry: DataFrame,
                          max_files: int = 32, threshold: float = 40) -> DataFrame:
     """One heat alert per station-day, raised when a reading above ``threshold`` lands.
 
-    New alerts of a batch (station-days not alerted before) are appended to
-    an event log once; later readings only update the alert row.
+    New alerts of a batch (station-days without an event of an earlier batch) are
+    appended to an event log once; later readings only update the alert row. An
+    alert that was taken back and comes again gives no second event, and a batch
+    that is replayed writes the same events again.
     """
-    out = f"{state}/heat_alerts"
+    out, events = f"{state}/heat_alerts", f"{state}/heat_alert_events"
     cols = ["st_id", "reading_date", "first_ts", "peak_temp", "extreme"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -122,15 +124,12 @@ def readings_heat_alerts(spark: SparkSession, landing: str, registry: DataFrame,
             "period": F.date_format("reading_date", PERIOD_FORMAT),
             "bucket": _bucket("st_id", F.col("reading_date"))})
         rows = rows.checkpoint(eager=True)
-        if storage.exists(spark, out):
-            before = lookup_join(read_served(spark, out, "st_id", cols + READING_PARTS), touched,
-                                 READING_PARTS, "left_semi")
-            new = rows.join(before.select("st_id", "reading_date"), ["st_id", "reading_date"],
-                            "left_anti")
-        else:
-            new = rows
-        new.select(*cols).write.mode("overwrite").parquet(
-            f"{state}/heat_alert_events/batch_id={batch_id}")
+        new = rows.select(*cols)
+        if storage.exists(spark, events):
+            logged = spark.read.schema("st_id long, reading_date date, batch_id long").parquet(events)
+            before = logged.where(F.col("batch_id") < batch_id).select("st_id", "reading_date")
+            new = new.join(before, ["st_id", "reading_date"], "left_anti").select(*cols)
+        new.write.mode("overwrite").parquet(f"{events}/batch_id={batch_id}")
         replace_partitions(rows, touched, out, READING_PARTS, "st_id")
 
     _run(read_landing(spark, landing, "hourly_readings", max_files), process,

@@ -32,3 +32,8 @@ def test_no_global_window_over_facts(spark, sf0001):
     for line in windows:
         if "], [], [" in line:
             assert "_cnt" in line, line
+
+
+def test_numbering_reads_the_stored_fact(spark, sf0001):
+    """The feeds are read once, before ids are given."""
+    assert "daily_observations" not in _plan(jobs.station_day_facts(spark, sf0001))

@@ -223,3 +223,33 @@ def test_append_load_caps_file_size(spark):
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     assert len(glob.glob(os.path.join(local, "part-*"))) == 6
     assert spark.read.parquet(folder).count() == 24000
+
+
+def test_refused_load_changes_no_table_and_logs_why(spark, sf0001, monkeypatch):
+    root = _folder(spark, "refused")
+    W.warehouse_load(spark, sf0001, root)
+    wh = W.Warehouse(spark, root)
+    before = {t: wh.table(t).current_version() for t in W.TABLES}
+    monkeypatch.setattr(W.R, "dashboard_kpis", lambda facts, *_: wh.read("mv_dashboard_kpis").unionByName(
+        wh.read("mv_dashboard_kpis")))
+    with pytest.raises(W.LoadRefused):
+        W.warehouse_load(spark, sf0001, root)
+    assert {t: wh.table(t).current_version() for t in W.TABLES} == before
+    log = spark.read.parquet(f"{root}/audit_log")
+    assert log.where("table_name = 'mv_dashboard_kpis' and rule like 'repeated%'").count() == 1
+
+
+def test_audit_reports_measures_too_large_for_the_fact(spark):
+    kept = spark.createDataFrame([(1, 12345.0, 5.0, 99999.0), (2, 9999.9, 10000.0, None)],
+                                 "station_id int, precipitations_jour double, wind_speed_max double, radiation_solaire double")
+    found = W.Q.overflow_violations(kept.selectExpr("*", "date'2024-01-01' obs_date")).collect()
+    assert {(r.station_id, r.rule, r.value) for r in found} == {
+        (1, "precip_overflow", "12345.0"), (2, "wind_overflow", "10000.0")}
+
+
+def test_audit_log_keeps_earlier_runs(spark, sf0001):
+    root = _folder(spark, "audit")
+    first = W.audit_log(spark, sf0001, root)
+    n = first.count()
+    assert n == first.dropDuplicates(["table_name", "station_id", "obs_date", "rule"]).count() > 0
+    assert W.audit_log(spark, sf0001, root).count() == n == first.count()

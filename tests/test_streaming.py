@@ -65,3 +65,16 @@ def test_stream_restart_does_not_double_count(spark):
     batch = I.readings_ingest(spark.createDataFrame(first + second, SCHEMA), registry).clean
     expect = RD.daily_rollup(batch).select(*again.columns)
     assert again.exceptAll(expect).count() == 0 and expect.exceptAll(again).count() == 0
+
+
+def test_heat_alert_is_logged_once_even_after_it_was_taken_back(spark):
+    hot, late = dt.datetime(2024, 7, 1, 12), dt.timedelta(hours=1)
+    steps = [(hot, 41.0, hot), (hot, 35.0, hot + late), (hot + late, 42.0, hot + 2 * late)]
+    registry = spark.createDataFrame([(1,)], "station_id long")
+    landing, state = _land(spark, []), f"{shared_root(spark)}/tests/state-{uuid.uuid4().hex}"
+    for i, (at, temp, received) in enumerate(steps):
+        spark.createDataFrame([(1, at, temp, 20.0, 5.0, received, "f")], SCHEMA).write.parquet(f"{landing}/part{i}")
+        alerts = S.readings_heat_alerts(spark, landing, registry, state).collect()
+        assert len(alerts) == (i != 1)
+    assert alerts[0].first_ts == hot + late
+    assert [r.batch_id for r in spark.read.parquet(f"{state}/heat_alert_events").collect()] == [0]
