@@ -129,7 +129,8 @@ def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     together. Only documents that pass the base rules count. The
     ``max_languages`` languages with most labels get cut-offs of their own, if
     they have enough good documents for the test to pass at all; all others
-    share those of all labelled documents, under the name ``*``. The driver
+    share cut-offs under the name ``*``, fitted on their own labelled documents
+    only. Where these are too few for the test, no cut-off applies. The driver
     receives counts per language, rule and cut-off, which these numbers bound.
     """
     share = limit / len(MEASURES)
@@ -144,10 +145,9 @@ def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     own = [r.language for r in per_step.where("good and language is not null").groupBy("language").agg(
         (F.sum("count") / len(MEASURES)).alias("n")).where(F.col("n") >= enough).orderBy(
         F.desc("n"), "language").limit(max_languages).collect()]
-    strata = F.when(F.col("language").isin(own), F.array(F.lit(OTHERS), F.col("language"))).otherwise(
-        F.array(F.lit(OTHERS)))
+    stratum = F.when(F.col("language").isin(own), F.col("language")).otherwise(OTHERS)
     found: dict[tuple[str, str], dict[bool, list[int]]] = {}
-    for r in per_step.withColumn("stratum", F.explode(strata)).groupBy("stratum", "good", "rule", "step").agg(
+    for r in per_step.groupBy(stratum.alias("stratum"), "good", "rule", "step").agg(
             F.sum("count").alias("n")).collect():
         by_label = found.setdefault((r.stratum, r.rule), {True: [0] * (STEPS + 1), False: [0] * (STEPS + 1)})
         by_label[r.good][r.step] += r.n
@@ -178,7 +178,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     columns of these names are replaced.
 
     Null texts have no words and fail the base rules. Documents without a
-    language, or in one without labels, get the cut-offs of all languages.
+    language, or in one with few labels, get the cut-offs fitted on such documents.
     Without any labels only the base rules apply. A document labelled both good
     and bad counts as bad.
     """
