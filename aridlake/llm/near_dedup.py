@@ -7,9 +7,10 @@ texts agree at a place with the probability Jaccard similarity of their weighted
 sets. A run stops as soon as its next arrival is too late for every place.
 
 Signatures are cut into bands, and texts that share a band are compared exactly.
-Groups of texts that share one are never expanded into pairs: each member is
-compared with the group's leaders, and with more of them if it is not yet in
-their class.
+Groups of texts that share one are not expanded into pairs: each member is
+compared with the group's leaders. Where a group still falls into several
+classes, its texts are compared with all texts of other classes that can be
+similar, which their rarest runs tell.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aridlake.llm.text import WORD, join_salted, saved
@@ -137,7 +138,7 @@ def _bands(batches: Iterator[pa.RecordBatch], size: int, together: int = 200_000
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The different runs of each text as 32-bit numbers."""
     for batch in batches:
-        found = [(shingles(text.as_py(), size)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        found = [np.unique(shingles(text.as_py(), size)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                  for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int32()))], ["node", "runs"])
 
@@ -176,25 +177,78 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return ends.unionByName(middle).where("node <> leader").distinct()
 
 
-def further_pairs(shared: DataFrame, roots: DataFrame, leaders: int = 16) -> DataFrame:
-    """Pairs ``(node, leader)`` for texts that the first leaders of a band left unconnected.
+def _in_classes(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``texts`` with the ``root`` of their class; unlinked texts are their own."""
+    return texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    The band's texts are dealt into ``leaders`` parts, and the best known text of
-    each part leads. Texts already connected with a leader are not paired with it.
+
+def divided_texts(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts (``node``) of large groups that are not in one class as a whole."""
+    placed = _in_large_groups(_in_classes(shared, roots))
+    divided = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "low < high").select("band")
+    return join_salted(placed, divided, ["band"], F.col("node"), salts=4).select("node").distinct()
+
+
+def rarest_runs(sets: DataFrame, similarity: float) -> DataFrame:
+    """The runs by which similar texts find each other: ``node``, ``size``, ``run``, ``place``.
+
+    All texts rank their runs alike, from rare to common; ``place`` counts from 0.
+    Two texts of this similarity have one in common among the first
+    ``1 - similarity`` of their runs. Runs of a single text come first and are left out.
+    """
+    runs = sets.select("node", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = join_salted(runs, common, ["run"], F.col("node"), salts=4).groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    single = F.col("size") - F.size("runs")
+    wanted = F.floor(F.col("size") * (1 - similarity) + 1e-6).cast("int") + 1 - single
+    return ranked.select("node", "size", single.alias("single"), F.posexplode(
+        F.slice("runs", 1, F.greatest(wanted, F.lit(0)))).alias("at", "r")).select(
+        "node", "size", "r.run", (F.col("single") + F.col("at")).alias("place"))
+
+
+def _can_be_similar(similarity: float) -> Column:
+    """Whether enough runs are left from a common one on, if it is the first that two texts share."""
+    left = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
+    return left * (1 + similarity) + 1e-6 >= (F.col("size") + F.col("_size")) * similarity
+
+
+def first_by_run(rarest: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(node, leader)`` of each text and the smallest node with the same rare run.
+
+    They join most similar texts, so that few are left for :func:`pairs_by_run`.
+    """
+    first = rarest.groupBy("run").agg(F.min(F.struct("node", "size", "place")).alias("f")).select(
+        "run", F.col("f.node").alias("leader"), F.col("f.size").alias("_size"), F.col("f.place").alias("_place"))
+    return join_salted(rarest, first, ["run"], F.col("node"), salts=4).where(
+        (F.col("node") != F.col("leader")) & _can_be_similar(similarity)).select("node", "leader").distinct()
+
+
+def pairs_by_run(rarest: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(node, leader)`` of different classes that can be similar, by a common rare run.
+
+    Of the texts with a run, those in its largest class are not paired with each other.
     """
-    placed = _in_large_groups(shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    part = F.pmod(F.xxhash64("node"), F.lit(leaders)).alias("part")
-    best = placed.groupBy("band", part).agg(
-        F.max_by(F.struct("node", "root"), F.struct("known", "node")).alias("best")).select(
-        "band", F.col("best.node").alias("leader"), F.col("best.root").alias("leader_root"))
-    return join_salted(placed, best, ["band"], F.col("node"), salts=4).where("root <> leader_root").select(
-        "node", "leader").distinct()
+    placed = _in_classes(rarest, roots)
+    largest = placed.groupBy("run", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("run").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes")).where(
+        "classes > 1").drop("classes")
+    placed = join_salted(placed, largest, ["run"], F.col("node"), salts=4)
+    others = placed.where("root <> largest").select(
+        "run", F.col("node").alias("leader"), F.col("root").alias("_root"), F.col("size").alias("_size"),
+        F.col("place").alias("_place"))
+    return join_salted(placed, others, ["run"], F.col("node"), salts=4).where(
+        (F.col("root") != F.col("_root")) & ((F.col("root") == F.col("largest")) | (F.col("node") < F.col("leader")))
+        & _can_be_similar(similarity)).select("node", "leader").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose sets of runs have at least this Jaccard similarity."""
+    pairs = saved(pairs)
     own = pairs.join(sets, "node")
-    other = sets.select(F.col("node").alias("leader"), F.col("runs").alias("_runs"))
+    leaders = pairs.select(F.col("leader").alias("node")).distinct()
+    other = sets.join(leaders, "node", "left_semi").select(F.col("node").alias("leader"), F.col("runs").alias("_runs"))
     both = join_salted(own, other, ["leader"], F.col("node"), salts=4)
     common = F.size(F.array_intersect("runs", "_runs"))
     return both.where(common >= similarity * (F.size("runs") + F.size("_runs") - common)).select("node", "leader")
@@ -242,8 +296,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = saved(texts.join(wanted, "node", "left_semi").mapInArrow(
         lambda b: _sets(b, shingle_words), "node bigint, runs array<int>").dropDuplicates(["node"]))
     roots = connected(similar_pairs(pairs, sets, similarity))
-    further = further_pairs(shared, roots).join(pairs, ["node", "leader"], "left_anti")
-    roots = connected(roots.toDF("node", "leader").unionByName(similar_pairs(further, sets, similarity)))
+    sets = saved(sets.join(divided_texts(shared, roots), "node", "left_semi"))
+    rarest = saved(rarest_runs(sets, similarity))
+    for find in (lambda: first_by_run(rarest, similarity), lambda: pairs_by_run(rarest, roots, similarity)):
+        roots = connected(roots.toDF("node", "leader").unionByName(similar_pairs(find(), sets, similarity)))
 
     alone = rows.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"),
                                               F.lit(1).cast("long").alias("class_size"), "node")

@@ -76,6 +76,16 @@ def test_copies_of_copies_join_the_class_of_the_origin(spark):
     assert {(r.class_id, r.class_size) for r in found} == {(0, 41)}
 
 
+def test_pairs_within_a_large_group_find_each_other(spark):
+    # All texts share most bands through their template, but only the two of a pair are similar enough.
+    template, rows = words(8, 261), []
+    for i in range(0, 500, 2):
+        own = words(1000 + i, 39)
+        rows += [(i, " ".join(template + own), "x"), (i + 1, " ".join(template + own[:11] + words(5000 + i, 28)), "x")]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _, _ in rows}
+
+
 def test_signatures_estimate_similarity():
     a, b = words(1, 400), words(1, 400)[:360] + words(2, 40)
     sets = [near_dedup.shingles(" ".join(x), 5) for x in (a, b)]
