@@ -273,18 +273,23 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-                    similarity: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Put texts of at least this similarity, and what they are connected to, into classes.
 
     Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest id
     in the class), ``class_size`` and ``node`` (a hash that stands for the text).
-    Similarity is the Jaccard similarity of the sets of runs of ``shingle_words``
-    words. Equal texts are always in one class and are compared with others once.
+    ``similarity`` (0.8) is the Jaccard similarity of the sets of runs of
+    ``shingle_words`` (5) words. Equal texts are always in one class and are compared with others once.
     Texts without a word, null ones included, are each in a class of their own,
     with size 1. Null ids are ignored where a class has others. Other columns
     are ignored; an empty table gives no rows.
     """
+    return _classified(docs, id_col, text_col, **options).drop("first_node")
+
+
+def _classified(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 5,
+                similarity: float = 0.8) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``first_node``, the smallest text hash among those with ``class_id``."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        F.when(F.col(text_col).rlike(WORD), F.xxhash64(text_col)).alias("node"))
     texts = rows.where("node is not null").select("node", "text")
@@ -302,23 +307,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         roots = connected(roots.toDF("node", "leader").unionByName(similar_pairs(find(), sets, similarity)))
 
     alone = rows.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"),
-                                              F.lit(1).cast("long").alias("class_size"), "node")
+                                              F.lit(1).cast("long").alias("class_size"), "node",
+                                              F.col("node").alias("first_node"))
     members = rows.where("node is not null").select("doc_id", "node")
     classed = join_salted(members, bands.select("node").join(roots, "node", "left").select(
         "node", F.coalesce("root", "node").alias("root")), ["node"], F.col("doc_id"))
-    classes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node"))
+    classes = classed.groupBy("root").agg(first.alias("first"), F.count(F.lit(1)).alias("class_size")).select(
+        "root", F.col("first.doc_id").alias("class_id"), "class_size", F.col("first.node").alias("first_node"))
     return join_salted(classed, classes, ["root"], F.col("doc_id")).select(
-        "doc_id", "class_id", "class_size", "node").unionByName(alone)
+        "doc_id", "class_id", "class_size", "node", "first_node").unionByName(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id.
+    """``docs`` with one row of each class, the one with the smallest id.
 
-    Takes the options of :func:`near_duplicates`. Of rows with that same id and
-    class, one with the smallest text hash stays; texts without a word all stay.
+    Takes the options of :func:`near_duplicates`. Null ids come last. Of rows with
+    the same id, one with the smallest text hash stays, and of those the one whose
+    columns have the smallest hash. Texts without a word all stay.
     """
-    found = near_duplicates(docs, id_col, text_col, **options).where("class_size > 1")
-    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "node").distinct()
+    found = _classified(docs, id_col, text_col, **options).where("class_size > 1")
+    stays = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("node") == F.col("first_node"))
+    keys = saved(found.groupBy("doc_id", "node", stays.alias("stays")).agg(F.count(F.lit(1)).alias("n")).where(
+        "not stays or n > 1"))
     keyed = docs.withColumn("_node", F.when(F.col(text_col).rlike(WORD), F.xxhash64(text_col)))
-    return keyed.join(extra, keyed[id_col].eqNullSafe(extra["doc_id"]) & (keyed["_node"] == extra["node"]),
-                      "left_anti").select(*[F.col(c) for c in docs.columns])
+    same = keyed[id_col].eqNullSafe(keys["doc_id"]) & (keyed["_node"] == keys["node"])
+    kept = keyed.join(keys, same, "left_anti").select(*[F.col(c) for c in docs.columns])
+    if keys.where("stays").isEmpty():
+        return kept
+    repeated = keyed.join(keys.where("stays"), same, "left_semi").groupBy("_node").agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row"))
+    return kept.unionByName(repeated.select("row.*"))

@@ -61,6 +61,15 @@ def test_near_duplicates_find_every_similar_pair(spark):
     assert {r.doc_id for r in kept.collect()} == {*parent.values(), 100, 101, 102, 103, None}
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat_or_lack(spark):
+    a, b, c = (" ".join(words(i, 80)) for i in (31, 32, 33))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, b, "x"), (None, b, "x"), (None, b + " end", "x"),
+            (None, c, "x"), (None, c, "x"), (3, "alone", "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text[:80]) for r in kept) == sorted(
+        [(1, a[:80]), (0, b[:80]), (0, c[:80]), (3, "alone")])
+
+
 def test_copies_of_copies_join_the_class_of_the_origin(spark):
     origin = words(7, 300)
     rows = [(0, " ".join(origin), "x")]
