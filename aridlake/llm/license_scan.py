@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aridlake.llm.license_texts import CUES, FRAMES, NAMES, NOTICES, OTHER
+from aridlake.llm.license_texts import CUES, FRAMES, NAME_CUES, NAMES, NOTICES, OTHER
 
 BUCKETS = 2048
 TOKEN = "[a-z0-9]+"
@@ -118,7 +118,7 @@ def paragraphs(text: Column) -> Column:
 
 def has_cue(text: Column) -> Column:
     """Whether a text can hold a notice at all: every template has one of the cues."""
-    low, found = F.lower(text), F.lit(False)
+    low, found = F.lower(text), text.rlike(NAME_CUES)
     for cue in CUES:
         found = found | low.contains(cue)
     return F.coalesce(found, F.lit(False))
