@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
-Each function takes a session and a folder with ``documents.parquet`` and, where
-it needs them, ``labels.parquet``, and works on the whole tables. Vocabularies
+Each function takes a session and a folder with the tables that it names
+(``documents.parquet``, for most) and works on the whole tables. Vocabularies
 are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aridlake.llm.exact_dedup import exact_duplicates
 from aridlake.llm.language_id import fit_languages, identify_languages
+from aridlake.llm.lexical_search import search_documents
 from aridlake.llm.license_scan import scan_licenses
 from aridlake.llm.line_dedup import remove_repeated_passages
 from aridlake.llm.near_dedup import near_duplicates
@@ -21,9 +22,15 @@ from aridlake.llm.packing import pack_documents
 from aridlake.llm.quality_rules import judge_quality
 from aridlake.llm.source_mix import mix_sources
 from aridlake.llm.token_counts import prefix_token_counts, total_tokens
+from aridlake.llm.url_filter import judge_urls
+from aridlake.llm.whitening import whiten_embeddings
 
 TOKEN_LIMIT = 2048
 
+# Host, path and verdict of the sites that were decided by hand.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -89,3 +96,19 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = prefix_token_counts(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
     return counts.select("doc_id", "n_bytes", total_tokens(F.col("tokens")).alias("n_tokens")).withColumn(
         "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every page speaks for keeping it, by rule or by its words."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components, each with deviation 1."""
+    rows = whiten_embeddings(_table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
