@@ -62,6 +62,8 @@ def test_search_scores_few_pairs_where_topics_differ():
     items = search.Items(texts, {b"t%d" % i: i for i in range(4)}, np.full(4, 1000), 2, np.ones(64, np.int64))
     values = np.zeros((512, 4), np.float32)
     values[np.arange(512), np.arange(512) % 4] = np.random.default_rng(2).permutation(512) + 1000
+    assert items.search(values, np.arange(512)) <= 64 * 512 / 2
+    # Once every item has results, most other documents are ruled out in groups.
     assert items.search(values, np.arange(512)) <= 64 * 512 / 8
 
 
