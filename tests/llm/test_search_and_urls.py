@@ -58,7 +58,7 @@ def test_search_in_several_blocks_and_on_empty_tables(spark, monkeypatch):
 
 
 def test_search_scores_few_pairs_where_topics_differ():
-    texts = [Counter({b"t%d" % (i % 4): 1 + i}) for i in range(64)]
+    texts = [Counter({b"t%d" % (i % 4): 2}) for i in range(64)]
     items = search.Items(texts, {b"t%d" % i: i for i in range(4)}, np.full(4, 1000), 2, np.ones(64, np.int64))
     values = np.zeros((512, 4), np.float32)
     values[np.arange(512), np.arange(512) % 4] = np.random.default_rng(2).permutation(512) + 1000
