@@ -17,8 +17,12 @@ from aridlake.operators.ranking import number_within
 from aridlake.schemas import CALENDAR_COLUMNS, REGION_COLUMNS, STATION_COLUMNS
 
 
-def calendar_dimension(spark: SparkSession, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """One row per date from ``start`` to ``end`` inclusive, ids from 1 in date order.
+def calendar_dimension(spark: SparkSession, start: dt.date | None, end: dt.date | None,
+                       origin: dt.date | None = None) -> DataFrame:
+    """One row per date from ``start`` to ``end`` inclusive, ids in date order.
+
+    ``origin``, by default the start, has id 1. A calendar that is extended keeps its
+    origin, so that stored ids stay valid; earlier dates then get ids below 1.
 
     Rows are generated by ``spark.range`` so they are spread over tasks; the
     size is the length of the date span, not of the data. Without a span (no
@@ -27,7 +31,7 @@ def calendar_dimension(spark: SparkSession, start: dt.date | None, end: dt.date
     n_days = 0 if start is None or end is None else (end - start).days + 1
     days = spark.range(0, max(n_days, 0))
     date = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
-    df = days.select((F.col("id") + 1).cast("int").alias("id_temps"), date.alias("date_complete"))
+    df = days.select(calendar_id(date, origin or start).alias("id_temps"), date.alias("date_complete"))
     return df.withColumns(C.date_parts(F.col("date_complete"))).select(*CALENDAR_COLUMNS)
 
 
@@ -133,8 +137,11 @@ def zone_from_station_code(current_raw: DataFrame, one_per_zone: bool = False) -
 
 
 def region_ids(station_zone: DataFrame, zones: DataFrame, default_region: int = 1) -> DataFrame:
-    """(station_id, id_region): the region of the station's zone, ``default_region`` if none."""
-    reg = zones.select(F.col("zone_geo").alias("_zone"), F.col("id_region").alias("_rid"))
+    """(station_id, id_region): the region of the station's zone, ``default_region`` if none.
+
+    Of several regions with the same zone name, the lowest id counts.
+    """
+    reg = zones.groupBy(F.col("zone_geo").alias("_zone")).agg(F.min("id_region").alias("_rid"))
     joined = lookup_join(station_zone, reg, station_zone["zone_geo"] == reg["_zone"], "left")
     return joined.select("station_id",
                          F.coalesce(F.col("_rid"), F.lit(default_region)).cast("int")

@@ -24,6 +24,7 @@ from aridlake.operators import reports as R
 from aridlake.operators import timeseries as TS
 from aridlake.operators.ingest import clean_readings, current_station_versions, normalise_notifications
 from aridlake.operators.joins import lookup_join
+from aridlake.plans import update as U
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
 from aridlake.plans.tables import (load_if_empty, merge_stations, overwrite_table,
@@ -508,6 +509,13 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.warehouse_load(spark, data_dir, run_folder(spark, "warehouse"))
 
 
+def warehouse_update(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Load a warehouse as of ``cutoff``, then bring it up to date with all later rows."""
+    root = run_folder(spark, "warehouse")
+    W.warehouse_load(spark, data_dir, root, until=cutoff or _default_cutoff(Star(spark, data_dir)))
+    return U.warehouse_update(spark, data_dir, root)
+
+
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice into the same warehouse and compare every table."""
     return W.warehouse_reload(spark, data_dir, run_folder(spark, "warehouse"))

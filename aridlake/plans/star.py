@@ -23,11 +23,11 @@ from aridlake.sources.feeds import Feeds
 
 
 class Star:
-    """The warehouse tables derived from the feeds under ``base``."""
+    """The warehouse tables derived from the feeds under ``base``, or from what had arrived ``until`` then."""
 
-    def __init__(self, spark: SparkSession, base: str, heat_threshold: float = 35):
+    def __init__(self, spark: SparkSession, base: str, heat_threshold: float = 35, until: dict | None = None):
         self.spark = spark
-        self.feeds = Feeds(spark, base)
+        self.feeds = Feeds(spark, base, until)
         self.heat_threshold = heat_threshold
 
     # ---------------------------------------------------------------- scalars

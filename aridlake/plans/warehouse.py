@@ -1,10 +1,9 @@
 """Publishing the star schema: full load, idempotent reload, refreshes and merges.
 
-Every table is a ``VersionedTable``: a run stages complete new versions,
-validates them, and only then commits, so a failed validation publishes
-nothing and readers never see a half-written table. The fact and the
-dashboard are partitioned by year and month; the station-day grain keeps a
-month partition to (stations x 31) rows.
+The warehouse is a ``TableSet``: a run writes new files, validates them, and only
+then commits all tables at once, so a failed validation publishes nothing and readers
+never see tables of different states. The fact and the dashboard are partitioned by
+year and month; the station-day grain keeps a month partition to (stations x 31) rows.
 """
 
 from __future__ import annotations
@@ -24,8 +23,11 @@ from aridlake.operators import reports as R
 from aridlake.operators.joins import lookup_join
 from aridlake.plans.star import Star
 from aridlake.schemas import DASHBOARD_COLUMNS, FACT_COLUMNS
+from aridlake.session import run_folder
 from aridlake.sources.exports import append_load
+from aridlake.sources.feeds import ARRIVAL, Feeds
 from aridlake.sources.storage import VersionedTable
+from aridlake.sources.table_set import Change, TableSet
 
 TABLES = ["dim_temps", "dim_station", "dim_region", "dim_alerte",
           "fait_releves_climatiques", "mv_dashboard_kpis"]
@@ -52,18 +54,8 @@ class LoadRefused(Exception):
     """A validation rule failed; nothing was published."""
 
 
-class Warehouse:
-    """The published tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
-
-    def read(self, name: str) -> DataFrame | None:
-        return self.table(name).read()
+class Warehouse(TableSet):
+    """The published tables under one root folder, and the logs of the runs that wrote them."""
 
     def append_log(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (audit and load logs are append-only)."""
@@ -99,79 +91,96 @@ def _audit_rows(run_id: str, table: str, df: DataFrame, key: list[str], rule: st
 
 def load_violations(star: Star, run_id: str) -> DataFrame:
     """Audit rows of one load: broken rules, oversized measures and quarantined rows."""
-    kept, fact = star.observations_kept.clean, "fait_releves_climatiques"
-    day = ["station_id", "obs_date"]
-    parts = [_audit_rows(run_id, fact, Q.constraint_violations(kept), day, "rule", "value"),
-             _audit_rows(run_id, fact, Q.overflow_violations(kept), day, "rule", "value"),
+    fact, day = "fait_releves_climatiques", ["station_id", "obs_date"]
+    parts = [_audit_rows(run_id, fact, Q.day_violations(star.observations_kept.clean), day, "rule", "value"),
              _audit_rows(run_id, fact, star.observations.quarantine, day, "reason"),
              _audit_rows(run_id, "dim_station", star.stations.quarantine, ["station_id"], "reason"),
              _audit_rows(run_id, "dim_region", star.regions.quarantine, ["id_region"], "reason")]
     return reduce(DataFrame.unionByName, parts)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, root: str,
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+def arrival_marks(feeds: Feeds) -> dict[str, dt.datetime]:
+    """The latest arrival in every feed that the warehouse is loaded from."""
+    tables = {"station_registry": feeds.registry, "rain_notifications": feeds.notifications,
+              "daily_observations": feeds.observations}
+    marks = {name: df.agg(F.max(ARRIVAL[name])).first()[0] for name, df in tables.items()}
+    return {name: mark for name, mark in marks.items() if mark is not None}
+
+
+class Checks:
+    """The rules that published tables keep. A broken one is logged and refuses the run."""
+
+    def __init__(self, wh: Warehouse, run_id: str):
+        self.wh, self.run_id = wh, run_id
+
+    def require(self, holds: bool, table: str, rule: str) -> None:
+        if not holds:
+            self.wh.append_log("audit_log", self.wh.spark.createDataFrame(
+                [(self.run_id, table, None, rule, None)],
+                "run_id string, table_name string, row_key string, rule string, value string"))
+            raise LoadRefused(f"{table}: {rule}")
+
+    def fact(self, facts: DataFrame, change: Change, stations: DataFrame) -> None:
+        """Unique station-days whose calendar, region, station and alert exist.
+
+        ``stations`` are the current ones: those without a zone have facts, but no
+        row in the station dimension.
+        """
+        name = "fait_releves_climatiques"
+        self.require(check_unique(facts, ["station_id", "obs_date"]) == 0, name, "repeated (station_id, obs_date)")
+        keys = Q.integrity_report(facts, change.read("dim_temps"), stations.withColumnRenamed(
+            "station_id", "id_station"), change.read("dim_region")).first()
+        alerts = check_foreign_key(facts, "id_alerte", change.read("dim_alerte"), "id_alerte")
+        for column, missing in [("id_temps", keys.erreurs_temps), ("station_id", keys.erreurs_station),
+                                ("id_region", keys.erreurs_region), ("id_alerte", alerts)]:
+            self.require(not missing, name, f"unknown {column}")
+
+    def dashboard(self, dashboard: DataFrame) -> None:
+        self.require(check_unique(dashboard, ["date_complete", "nom_station"]) == 0, "mv_dashboard_kpis",
+                     "repeated (date_complete, nom_station)")
+
+
+MONTH = ["annee", "mois"]
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, root: str, loaded_at: dt.datetime | None = None,
+                   until: dt.datetime | None = None) -> DataFrame:
     """Load the feeds under ``data_dir`` into the warehouse at ``root``.
 
     Dimensions are built before the fact (calendar, region, station). The
     region and alert tables are loaded only when empty; calendar, station,
     fact and dashboard are replaced. The fact must have a unique
-    (station_id, obs_date) and valid calendar, region and station keys;
-    otherwise ``LoadRefused`` is raised. All tables are written and checked
-    before the first one is committed, so a refused or failed load changes none.
+    (station_id, obs_date) and valid calendar, region, station and alert keys;
+    otherwise ``LoadRefused`` is raised. All tables are written and checked, then
+    one commit publishes them, so a refused, failed or stopped load changes none.
     Violations and quarantined rows are appended to ``audit_log``, also when the
     load is refused, with the reason; counts and elapsed time to ``load_log``.
+    With ``until``, only rows that had arrived by then are loaded.
     """
     started = time.time()
     run_id = uuid.uuid4().hex
     wh = Warehouse(spark, root)
-    star = Star(spark, data_dir)
+    star = Star(spark, data_dir, until=until and {name: until for name in (
+        "station_registry", "rain_notifications", "daily_observations")})
+    marks = star.feeds.until or arrival_marks(star.feeds)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh.append_log("audit_log", load_violations(star, run_id))
+    checks, change = Checks(wh, run_id), wh.change()
 
-    def require(holds: bool, table: str, rule: str) -> None:
-        if not holds:
-            wh.append_log("audit_log", spark.createDataFrame(
-                [(run_id, table, None, rule, None)],
-                "run_id string, table_name string, row_key string, rule string, value string"))
-            raise LoadRefused(f"{table}: {rule}")
-
-    commits, tables = [], {}
-
-    def stage(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        tables[name], commit = wh.table(name).prepare(df, partition_by)
-        commits.append(commit)
-        return tables[name]
-
-    def keep_or_stage(name: str, df: DataFrame) -> DataFrame:
-        stored = wh.read(name)
+    change.replace("dim_temps", star.calendar)
+    for name, seed in [("dim_region", star.region_dim), ("dim_alerte", star.alert_dim)]:
+        stored = change.read(name)
         if stored is None or stored.isEmpty():
-            return stage(name, df)
-        tables[name] = stored
-        return stored
-
-    calendar = stage("dim_temps", star.calendar)
-    region = keep_or_stage("dim_region", star.region_dim)
-    alerts = keep_or_stage("dim_alerte", star.alert_dim)
-    stations = stage("dim_station", star.station_dim)
+            change.replace(name, seed)
+    change.replace("dim_station", star.station_dim)
     stored_fact = apply_defaults(_with_month(star.facts, "obs_date"), stamp)
-    facts = stage("fait_releves_climatiques", stored_fact.select(
-        *FACT_COLUMNS, *LOAD_STAMPS, "annee", "mois"), ["annee", "mois"]).select(*FACT_COLUMNS)
-    require(check_unique(facts, ["station_id", "obs_date"]) == 0, "fait_releves_climatiques",
-            "repeated (station_id, obs_date)")
-    # All three foreign keys in one pass over the fact.
-    keys = Q.integrity_report(facts, calendar, star.current.withColumnRenamed(
-        "station_id", "id_station"), region).first()
-    for column, missing in [("id_temps", keys.erreurs_temps), ("station_id", keys.erreurs_station),
-                            ("id_region", keys.erreurs_region)]:
-        require(not missing, "fait_releves_climatiques", f"unknown {column}")
-    dashboard = stage("mv_dashboard_kpis", R.dashboard_kpis(facts, stations, region, alerts), ["annee", "mois"])
-    require(check_unique(dashboard, ["date_complete", "nom_station"]) == 0, "mv_dashboard_kpis",
-            "repeated (date_complete, nom_station)")
-    for commit in commits:
-        commit()
-
-    n_rows = {name: tables[name].count() for name in TABLES}
+    facts = change.replace("fait_releves_climatiques", stored_fact.select(*FACT_COLUMNS, *LOAD_STAMPS, *MONTH), MONTH)
+    checks.fact(facts, change, star.current)
+    dashboard = change.replace("mv_dashboard_kpis", dashboard_of(facts, change), MONTH)
+    checks.dashboard(dashboard)
+    change.commit({name: mark.isoformat() for name, mark in marks.items()})
+
+    n_rows = {name: change.read(name).count() for name in TABLES}
     n_facts = n_rows["fait_releves_climatiques"]
     quarantined = {"dim_station": star.stations.quarantine.count(),
                    "fait_releves_climatiques": star.feeds.observations.count() - n_facts,
@@ -184,6 +193,12 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str,
     return result
 
 
+def dashboard_of(facts: DataFrame, change: Change) -> DataFrame:
+    """Dashboard rows of stored facts, with the dimensions as they will be after the change."""
+    return R.dashboard_kpis(facts.select(*FACT_COLUMNS), change.read("dim_station"), change.read("dim_region"),
+                            change.read("dim_alerte"))
+
+
 def audit_log(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Append every inconsistency of the feeds to the audit table at ``root``; returns this run's rows.
 
@@ -193,8 +208,7 @@ def audit_log(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     run_id = uuid.uuid4().hex
     star = Star(spark, data_dir)
     feeds, kept = star.feeds, star.observations_kept.clean
-    days = Q.constraint_violations(kept).unionByName(Q.overflow_violations(kept)).withColumn(
-        "table_name", F.lit("daily_observations"))
+    days = Q.day_violations(kept).withColumn("table_name", F.lit("daily_observations"))
     stations = Q.station_violations(current_station_versions(feeds.registry)).withColumn(
         "table_name", F.lit("station_registry"))
     unknown = Q.orphan_facts(feeds.observations, feeds.readings, feeds.notifications, feeds.registry).select(
@@ -306,13 +320,18 @@ MERGE_COMPARED = [c for c in FACT_COLUMNS if c not in ("id_releve", "id_temps",
                                                        "obs_date")]
 
 
+# Columns whose change makes a station-day an update in the eyes of a reader.
+MEASURES_AND_KPIS = [c for c in MERGE_COMPARED if c not in ("id_alerte", "id_region", "qualite_donnee", "source_donnee")]
+
+
 def fact_merge_resubmissions(spark: SparkSession, star: Star, table: VersionedTable) -> DataFrame:
     """Merge the fact rebuilt from all submissions into the stored fact by station-day.
 
     Changed rows keep their ``id_releve``; new station-days get ids after the
     largest stored one. The merged table is published as a new version, so
     readers switch from the old table to the merged one at once. Returns the
-    inserted and updated rows.
+    inserted rows and those whose measures or KPIs changed; a row of which only the
+    grade, source or alert changed is stored too.
     """
     stored = table.read()
     max_id = stored.agg(F.max("id_releve")).first()[0] or 0
@@ -321,14 +340,18 @@ def fact_merge_resubmissions(spark: SparkSession, star: Star, table: VersionedTa
                         *[F.col(c).alias(f"_old_{c}") for c in MERGE_COMPARED])
     joined = full.join(old, ["station_id", "obs_date"], "left")
     changed = F.lit(False)
-    for c in MERGE_COMPARED:
+    for c in MEASURES_AND_KPIS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
     op = F.when(F.col("id_releve").isNull(), F.lit("insert")).when(changed, F.lit("update"))
     joined = joined.withColumn("op", op)
     inserts = FA.number_rows_by_date(
         joined.where(F.col("op") == "insert").drop("id_releve"), start_id=max_id + 1)
     merged = (joined.where(F.col("op").isNull() | (F.col("op") != "insert"))
-              .unionByName(inserts, allowMissingColumns=False)).persist()
+              .unionByName(inserts, allowMissingColumns=False))
+    # Stored with its marks first: the table and the result are both read from there.
+    path = run_folder(spark, "merged")
+    merged.write.parquet(path)
+    merged = spark.read.parquet(path)
     table.publish(_with_month(merged.select(*FACT_COLUMNS), "obs_date"),
                   partition_by=["annee", "mois"])
     out = merged.where(F.col("op").isNotNull()).select(
@@ -346,16 +369,22 @@ def kpi_report_pack(spark: SparkSession, star: Star, root: str,
                     as_of: dt.date | None = None) -> DataFrame:
     """Run the five standing reports on one fact snapshot and publish each as a table.
 
-    The fact is published first; every report reads that one version, so all
-    five see the same warehouse state even if the feeds change meanwhile.
+    The fact and its dimensions are published by one commit. Every report reads that
+    state, so all five see the same warehouse even if the feeds change meanwhile.
     """
     as_of = as_of or star.as_of
     wh = Warehouse(spark, root)
-    facts = wh.table("fait_releves_climatiques").publish(
-        _with_month(star.facts, "obs_date"), partition_by=["annee", "mois"]).select(*FACT_COLUMNS)
-    with_station = R._with_station(facts, star.station_dim)
-    dashboard = R.dashboard_kpis(facts, star.station_dim, star.region_dim, star.alert_dim)
-    priorities = R.alert_priorities(facts, star.station_dim, star.alert_dim, ordered=False)
+    change = wh.change()
+    for name, df in [("dim_station", star.station_dim), ("dim_region", star.region_dim), ("dim_alerte", star.alert_dim)]:
+        change.replace(name, df)
+    change.replace("fait_releves_climatiques", _with_month(star.facts, "obs_date"), MONTH)
+    change.commit()
+    state = wh.state()
+    facts = wh.read("fait_releves_climatiques", state).select(*FACT_COLUMNS)
+    stations, regions, alerts = (wh.read(name, state) for name in ("dim_station", "dim_region", "dim_alerte"))
+    with_station = R._with_station(facts, stations)
+    dashboard = R.dashboard_kpis(facts, stations, regions, alerts)
+    priorities = R.alert_priorities(facts, stations, alerts, ordered=False)
     built = {
         "idhc_by_zone": R.idhc_by_zone(with_station, as_of),
         "extreme_heat": R.extreme_heat(with_station),
@@ -365,6 +394,6 @@ def kpi_report_pack(spark: SparkSession, star: Star, root: str,
     }
     rows = []
     for name in REPORTS:
-        written = wh.table(f"report_{name}").publish(built[name])
+        written = VersionedTable(spark, f"{root}/report_{name}").publish(built[name])
         rows.append((name, int(written.count()), as_of))
     return spark.createDataFrame(rows, "report string, row_count bigint, as_of date")

@@ -42,15 +42,28 @@ def read_json_feed(spark: SparkSession, path: str, name: str, multiline: bool =
             .json(path))
 
 
+# The column that says when a row of a feed arrived.
+ARRIVAL = {"station_registry": "updated_at", "hourly_readings": "received_at", "rain_notifications": "issued_at",
+           "daily_observations": "submitted_at"}
+
+
 class Feeds:
-    """Lazy access to the five raw feeds under one folder."""
+    """Lazy access to the five raw feeds under one folder.
+
+    With ``until``, a mapping of feed names to time stamps, only rows that had
+    arrived by then are read; with ``after``, only later ones.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, until: dict | None = None, after: dict | None = None):
         self.spark = spark
         self.base = base
+        self.until, self.after = until or {}, after or {}
 
     def _read(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.base, name)
+        df = read_feed(self.spark, self.base, name)
+        if name in self.until:
+            df = df.where(F.col(ARRIVAL[name]) <= F.lit(self.until[name]))
+        return df.where(F.col(ARRIVAL[name]) > F.lit(self.after[name])) if name in self.after else df
 
     @property
     def registry(self) -> DataFrame:

@@ -229,12 +229,12 @@ def test_refused_load_changes_no_table_and_logs_why(spark, sf0001, monkeypatch):
     root = _folder(spark, "refused")
     W.warehouse_load(spark, sf0001, root)
     wh = W.Warehouse(spark, root)
-    before = {t: wh.table(t).current_version() for t in W.TABLES}
+    before = wh.state()
     monkeypatch.setattr(W.R, "dashboard_kpis", lambda facts, *_: wh.read("mv_dashboard_kpis").unionByName(
         wh.read("mv_dashboard_kpis")))
     with pytest.raises(W.LoadRefused):
         W.warehouse_load(spark, sf0001, root)
-    assert {t: wh.table(t).current_version() for t in W.TABLES} == before
+    assert wh.state() == before
     log = spark.read.parquet(f"{root}/audit_log")
     assert log.where("table_name = 'mv_dashboard_kpis' and rule like 'repeated%'").count() == 1
 
