@@ -24,6 +24,7 @@ from aridlake.operators import reports as R
 from aridlake.operators import timeseries as TS
 from aridlake.operators.ingest import clean_readings, current_station_versions, normalise_notifications
 from aridlake.operators.joins import lookup_join
+from aridlake.plans import csv_load as CL
 from aridlake.plans import update as U
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
@@ -582,8 +583,18 @@ def dimension_load_if_empty(spark: SparkSession, data_dir: str, stored_path: str
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four star tables as CSV folders and check each round trip."""
+    return _export_star(spark, data_dir, run_folder(spark, "csv_export"))
+
+
+def star_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four star tables as CSV folders, then load a warehouse from these alone."""
+    folder = run_folder(spark, "csv_export")
+    _export_star(spark, data_dir, folder)
+    return CL.star_csv_load(spark, folder, run_folder(spark, "warehouse"))
+
+
+def _export_star(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     star = Star(spark, data_dir)
-    root = run_folder(spark, "csv_export")
     tables = [("dim_temps", star.calendar), ("dim_station", star.station_dim),
               ("dim_region", star.region_dim), ("fait_releves_climatiques", star.facts)]
     rows = []

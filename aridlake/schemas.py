@@ -96,3 +96,23 @@ DASHBOARD_COLUMNS = ["date_complete", "annee", "mois", "saison", "nom_station",
 PRIORITY_COLUMNS = ["nom_station", "ville", "zone_geo", "date_complete", "temperature_max",
                     "idhc_30j", "jours_sans_pluie", "score_risque", "severity_index",
                     "code_couleur", "priorite"]
+
+# The warehouse tables that are exchanged as CSV files, dimensions first.
+_SM = T.ShortType()
+STAR_TABLES = {
+    "dim_temps": _struct(
+        ("id_temps", _I), ("date_complete", _DATE), ("annee", _SM), ("mois", _SM), ("jour", _SM), ("trimestre", _SM),
+        ("semaine_annee", _SM), ("jour_semaine", _S), ("est_weekend", _B), ("saison", _S)),
+    "dim_region": _struct(
+        ("id_region", _I), ("zone_geo", _S), ("region_admin", _S), ("superficie_ha", T.DecimalType(12, 2)),
+        ("population", _I), ("principal_culture", _S), ("risque_secheresse", _S)),
+    "dim_station": _struct(
+        ("id_station", _L), ("code_station", _S), ("nom_station", _S), ("ville", _S), ("zone_geo", _S), ("altitude", _I),
+        ("capteur_type", _S), ("latitude", T.DecimalType(9, 6)), ("longitude", T.DecimalType(9, 6)),
+        ("date_installation", _DATE), ("actif", _B)),
+    "fait_releves_climatiques": _struct(
+        ("id_releve", _L), ("id_temps", _I), ("station_id", _L), ("id_alerte", _I), ("id_region", _I), ("obs_date", _DATE),
+        *FACT_DECIMALS.items(), ("idhc_30j", T.DecimalType(8, 2)), ("flag_alerte_temperature", _B),
+        ("jours_sans_pluie", _I), ("score_risque", T.DecimalType(5, 2)), ("niveau_stress_hydrique", _S),
+        ("qualite_donnee", _S), ("source_donnee", _S)),
+}

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aridlake.sources.feeds import conform_schema
+from aridlake.sources.feeds import CSV_TEXT, conform_schema
+from aridlake.sources.storage import first_line, list_names
 
 CSV_OPTIONS = {"header": "true", "nullValue": "", "escape": "\"",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -62,21 +67,31 @@ def round_trip_differences(source: DataFrame, read_back: DataFrame) -> int:
     return source.exceptAll(read_back).count() + read_back.exceptAll(source).count()
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType):
-    """Read a CSV file of a warehouse table whose column order may differ from the table's.
+def read_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All CSV files of a folder as text columns, each file read under its own header.
 
-    Columns are bound by header name, never by position: the file is read as
-    text under its own header, then each column is cast by name to the
-    table's declared type (``True`` / ``False`` booleans included). Returns
-    the typed table and the values whose cast failed.
+    Files may order their columns differently; a column that a file lacks is NULL there.
+    """
+    headers = defaultdict(list)
+    for name in sorted(list_names(spark, path)):
+        if name[0] not in "._" and (header := first_line(spark, f"{path}/{name}")):
+            headers[header].append(f"{path}/{name}")
+    if not headers:
+        raise FileNotFoundError(f"no CSV file with a header in {path}")
+    parts = []
+    for header, files in headers.items():
+        names = next(csv.reader([header]))
+        text = T.StructType([T.StructField(c.strip(), T.StringType()) for c in names])
+        parts.append(spark.read.schema(text).options(**CSV_TEXT, mode="FAILFAST").csv(files))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read the CSV files of a warehouse table, whatever the order of their columns.
+
+    Returns the rows with the table's declared types and the values that did not fit.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("encoding", "UTF-8").csv(path))
-    fixed = raw.select(*[
-        (F.when(F.col(f.name) == "True", F.lit("true")).when(F.col(f.name) == "False", F.lit("false"))
-         .otherwise(F.col(f.name)) if isinstance(f.dataType, T.BooleanType) else F.col(f.name))
-        .alias(f.name) for f in schema.fields if f.name in raw.columns])
-    return conform_schema(fixed, schema)
+    return conform_schema(read_csv_rows(spark, path), schema)
 
 
 def append_load(df: DataFrame, path: str, batch_rows: int = 5_000_000,

@@ -20,26 +20,41 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
-    """Read a CSV landing file of feed ``name`` with a header and the declared schema.
+CSV_TEXT = {"header": "true", "encoding": "UTF-8", "escape": "\"", "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            # Absent values read as a mark that no text holds, so that empty texts stay texts.
+            "nullValue": "\u0000", "emptyValue": ""}
 
-    ``enforceSchema`` is off so that a header whose names disagree with the
-    schema is rejected instead of binding columns by position.
+
+def read_csv_feed(spark: SparkSession, path: str, name: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Read the CSV landing files of feed ``name`` below ``path``.
+
+    Columns are bound by the header, which all files share; ``names`` maps columns of
+    the feed to other names there. Values are cast from text, so time stamps keep any
+    fraction of a second, and one that does not fit its type reads as NULL.
     """
-    schema = schemas.FEEDS[name]
-    opts = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST",
-            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    opts.update(options)
-    return spark.read.schema(schema).options(**opts).csv(path)
+    options = CSV_TEXT | {"recursiveFileLookup": "true"}
+    header = spark.read.options(**options).csv(path).columns
+    text = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).options(
+        **options, enforceSchema="false", mode="FAILFAST").csv(path)
+    return _as_feed(text, name, names or {})
 
 
-def read_json_feed(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
-    """Read a JSON feed: one indented array (``multiline``) or JSON Lines."""
-    schema = schemas.FEEDS[name]
-    return (spark.read.schema(schema)
-            .option("multiLine", "true" if multiline else "false")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .json(path))
+def read_json_feed(spark: SparkSession, path: str, name: str, multiline: bool = False,
+                   names: dict[str, str] | None = None) -> DataFrame:
+    """Read the JSON files of feed ``name`` below ``path``: arrays (``multiline``) or JSON Lines."""
+    names = names or {}
+    numbers = (T.DoubleType, T.LongType, T.IntegerType, T.BooleanType)
+    schema = T.StructType([T.StructField(names.get(f.name, f.name), f.dataType if isinstance(f.dataType, numbers)
+                                         else T.StringType()) for f in schemas.FEEDS[name].fields])
+    rows = spark.read.schema(schema).options(multiLine=multiline, recursiveFileLookup=True).json(path)
+    return _as_feed(rows, name, names)
+
+
+def _as_feed(rows: DataFrame, name: str, names: dict[str, str]) -> DataFrame:
+    """Columns of ``rows`` under the feed's names and with its types."""
+    back = {other: own for own, other in names.items()}
+    return conform_schema(rows.withColumnsRenamed(back), schemas.FEEDS[name])[0]
 
 
 # The column that says when a row of a feed arrived.
@@ -91,30 +106,24 @@ class Feeds:
         return row[0], row[1]
 
 
-def conform_schema(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+def typed_rows(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast ``df`` to ``schema`` by column name and order.
 
-    Columns absent from ``df`` become NULL. A value that does not fit its
-    declared type (for example a decimal overflow) becomes NULL instead of
-    failing the job, and is reported: the second result has one row per
-    failed cast with the column name and the original value as text.
+    Columns absent from ``df`` become NULL, and so does a value that does not fit its
+    declared type (for example a decimal overflow). The extra column ``_misfits`` lists
+    the names and texts of such values.
     """
     present = set(df.columns)
-    cols, failures = [], []
-    for f in schema.fields:
-        if f.name in present:
-            cast = F.col(f.name).try_cast(f.dataType)
-            cols.append(cast.alias(f.name))
-            failures.append(F.when(F.col(f.name).isNotNull() & cast.isNull(),
-                                   F.struct(F.lit(f.name).alias("column_name"),
-                                            F.col(f.name).cast("string").alias("value"))))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    conformed = df.select(*cols)
-    if not failures:
-        empty = T.StructType([T.StructField("column_name", T.StringType()),
-                              T.StructField("value", T.StringType())])
-        return conformed, df.sparkSession.createDataFrame([], empty)
-    arr = F.filter(F.array(*failures), lambda x: x.isNotNull())
-    bad = df.select(F.explode(arr).alias("_f")).select("_f.column_name", "_f.value")
-    return conformed, bad
+    cast = {f.name: F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)
+            for f in schema.fields}
+    misfits = [F.when(F.col(c).isNotNull() & cast[c].isNull(), F.struct(
+        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))) for c in cast if c in present]
+    empty = F.array().cast("array<struct<column_name: string, value: string>>")
+    return df.select(*[value.alias(c) for c, value in cast.items()],
+                     (F.filter(F.array(*misfits), lambda x: x.isNotNull()) if misfits else empty).alias("_misfits"))
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` with the types of ``schema``, and one row per value that did not fit."""
+    typed = typed_rows(df, schema)
+    return typed.drop("_misfits"), typed.select(F.explode("_misfits").alias("_f")).select("_f.column_name", "_f.value")

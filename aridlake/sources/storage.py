@@ -56,6 +56,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a text file, without a byte order mark."""
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return (line or "").removeprefix("\ufeff")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath, _ = _fs(spark, folder)
     if not fs.exists(hpath):
