@@ -8,6 +8,7 @@ are read from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from aridlake.llm.whitening import whiten_embeddings
 
 TOKEN_LIMIT = 2048
 
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("benchmark_matches.sql").read_text(encoding="utf-8")
+"""What ``benchmark_matches`` returns, as a DuckDB statement."""
+
 # Host, path and verdict of the sites that were decided by hand.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]

@@ -1,7 +1,6 @@
 """Ranked search, URL verdicts and whitening against plain versions of the same rules."""
 
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -71,7 +70,7 @@ def test_benchmark_matches_equal_their_sql(spark, sf001):
     con = duckdb.connect()
     for name in ("documents", "benchmark"):
         con.sql(f"create view {name} as from '{sf001}/{name}.parquet'")
-    want = con.sql(Path(jobs.__file__).with_name("benchmark_matches.sql").read_text()).fetchall()
+    want = con.sql(jobs.BENCHMARK_MATCHES_SQL).fetchall()
     assert sorted(map(tuple, jobs.benchmark_matches(spark, sf001).collect())) == sorted(want)
 
 
