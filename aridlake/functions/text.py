@@ -12,10 +12,17 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Latin letter that decomposes into a plain letter and marks, and that
-# plain letter, position by position.
-_BASES = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])}
-ACCENTED = "".join(c for c, base in _BASES.items() if base != c and base.isascii())
+
+
+def _base(char: str) -> str | None:
+    """The letter under the marks of a precomposed character; None for all others."""
+    base, *marks = unicodedata.normalize("NFD", char)
+    return base if marks and all(unicodedata.category(m)[0] == "M" for m in marks) else None
+
+
+# Every character that decomposes into a letter and marks, and that letter, position by position.
+_BASES = {c: _base(c) for c in map(chr, range(0xC0, 0x110000)) if unicodedata.decomposition(c)}
+ACCENTED = "".join(c for c, base in _BASES.items() if base)
 UNACCENTED = "".join(_BASES[c] for c in ACCENTED)
 
 

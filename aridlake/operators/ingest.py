@@ -81,13 +81,22 @@ def normalise_zone(df: DataFrame, zones: DataFrame, col: str = "zone_geo") -> Da
             .drop("_zkey", "_zcanon"))
 
 
+STATION_ATTRIBUTES = ["code_station", "nom_station", "ville", "zone_geo", "altitude", "capteur_type", "latitude",
+                      "longitude", "date_installation", "actif"]
+
+
 def station_registry_upsert(registry: DataFrame, zones: DataFrame) -> DataFrame:
     """Current station table: one cleaned row per station, latest version winning."""
-    cur = current_station_versions(registry)
+    return clean_stations(current_station_versions(registry), zones)
+
+
+def clean_stations(versions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Attributes of station versions trimmed, matched to their lists and held to their ranges."""
     lat, lon = F.col("latitude"), F.col("longitude")
     coords_ok = lat.between(21, 36) & lon.between(-17, -1)
-    cur = cur.select(
-        "station_id",
+    others = [c for c in versions.columns if c not in STATION_ATTRIBUTES]
+    clean = versions.select(
+        *others,
         F.regexp_replace(F.upper(F.trim("code_station")), "-", "_").alias("code_station"),
         F.trim("nom_station").alias("nom_station"),
         F.trim("ville").alias("ville"),
@@ -96,11 +105,8 @@ def station_registry_upsert(registry: DataFrame, zones: DataFrame) -> DataFrame:
         X.normalise_sensor(F.col("capteur_type")).alias("capteur_type"),
         F.when(coords_ok, lat).alias("latitude"),
         F.when(coords_ok, lon).alias("longitude"),
-        "date_installation", "actif", "updated_at", "n_versions")
-    return normalise_zone(cur, zones).select(
-        "station_id", "code_station", "nom_station", "ville", "zone_geo", "altitude",
-        "capteur_type", "latitude", "longitude", "date_installation", "actif",
-        "updated_at", "n_versions")
+        "date_installation", "actif")
+    return normalise_zone(clean, zones).select("station_id", *STATION_ATTRIBUTES, *others[1:])
 
 
 # --------------------------------------------------------------------------- readings

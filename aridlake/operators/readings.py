@@ -32,6 +32,27 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
                  F.count("temp_c").alias("n_temp")))
 
 
+def backfill_station_days(days: DataFrame, rollup: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Submitted station-days and those known from the sensors only, gaps filled from the other feeds.
+
+    Submitted values never change. Humidity and wind come from the day's readings and
+    rain from its notification. The three temperatures belong together: they are
+    filled from the readings only when all three are missing.
+    """
+    key = ["station_id", "obs_date"]
+    sensors = rollup.withColumnsRenamed({"st_id": "station_id", "reading_date": "obs_date"})
+    rain = notifications.select(F.col("station_code").alias("station_id"), F.col("notif_date").alias("obs_date"), "precip_mm")
+    df = days.withColumn("submitted", F.lit(True)).join(sensors, key, "full").join(rain, key, "left")
+    temperatures = {"temperature_max": "temp_max", "temperature_min": "temp_min", "temperature_moy": "temp_mean"}
+    none = F.coalesce(*temperatures).isNull()
+    return df.select(
+        *key, F.coalesce("submitted", F.lit(False)).alias("submitted"),
+        *[F.when(none, F.col(other)).otherwise(F.col(own)).alias(own) for own, other in temperatures.items()],
+        F.coalesce("humidite_moyenne", "hum_mean").alias("humidite_moyenne"),
+        F.coalesce("precipitations_jour", "precip_mm").alias("precipitations_jour"),
+        F.coalesce("wind_speed_max", "wind_max").alias("wind_speed_max"))
+
+
 def completeness(readings: DataFrame) -> DataFrame:
     """Clock hours covered and missing per station-day.
 

@@ -18,6 +18,8 @@ from aridlake.functions import kpis as K
 from aridlake.functions import numeric as N
 from aridlake.operators import dimensions as D
 from aridlake.operators import facts as FA
+from aridlake.operators import forecast as FC
+from aridlake.operators import history as H
 from aridlake.operators import quality as Q
 from aridlake.operators import readings as RD
 from aridlake.operators import reports as R
@@ -42,6 +44,18 @@ def station_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_stations(Star(spark, data_dir).current, run_folder(spark, "stations") + "/current")
 
 
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each station's attributes stayed the same."""
+    feeds = Star(spark, data_dir).feeds
+    return H.station_history(feeds.registry, feeds.zones)
+
+
+def station_days_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station-day with the zone and sensor that its station had on that day."""
+    return H.with_attributes_of_the_day(Star(spark, data_dir).days.select("station_id", "obs_date"), station_history(
+        spark, data_dir), ["zone_geo", "capteur_type"])
+
+
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean reading per (station, time stamp), partitioned by reading date."""
     return publish_ingest(spark, Star(spark, data_dir).readings,
@@ -455,6 +469,20 @@ def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_et0_n") > 0, N.units_to_decimal(F.col("_et0_h"), 2, 8)).alias("et0_total"))
 
 
+def station_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted station-days completed from the sensor and rain feeds, with their dry streaks."""
+    star = Star(spark, data_dir)
+    return TS.dry_streak_column(RD.backfill_station_days(
+        star.days, RD.daily_rollup(star.reading_values), star.notifications.clean)).drop("_day")
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, split: dt.date | None = None) -> DataFrame:
+    """Each station's maximum temperature a week ahead, for the days from ``split`` on."""
+    star = Star(spark, data_dir)
+    last = star.days.agg(F.max("obs_date")).first()[0] if split is None else None
+    return FC.temperature_forecast(star.days, split or (last or dt.date.max) - dt.timedelta(days=60))
+
+
 def alert_lead_time(spark: SparkSession, data_dir: str, lookback: int = 7) -> DataFrame:
     """How many days ahead of each heat wave or drought a station's first alert was notified.
 
