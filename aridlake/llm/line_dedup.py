@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aridlake.llm.text import join_salted, saved, word_count
 
+
 def _shortest_run(words: Column, min_words: int) -> Column:
     """How many of the first entries of ``words`` it takes to reach ``min_words``, and their sum."""
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("lines"))
@@ -23,11 +24,12 @@ def _shortest_run(words: Column, min_words: int) -> Column:
 
 
 def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """All windows of all texts: ``_id``, ``_doc``, ``start``, ``end``, ``key``, ``mark``.
+    """All windows of all texts: ``_id``, ``_doc``, ``start``, ``end``, ``key``, ``mark``, ``place``.
 
     From every line that holds a word, one window goes down and one goes up; a
     window that both ways give is there once. ``key`` is a hash of the window's
-    lines, ``mark`` its fingerprint, the smallest hash of a line.
+    lines, ``mark`` its fingerprint, the smallest hash of a line, and ``place`` a hash of
+    where that line is. Neighbouring windows mostly share their fingerprint and its place.
     """
     numbered = F.transform(F.split("_text", "\n"), lambda line, i: F.struct(
         i.alias("pos"), F.xxhash64(line).alias("hash"), word_count(line).alias("words")))
@@ -54,11 +56,18 @@ def passage_windows(docs: DataFrame, min_words: int) -> DataFrame:
     def window(w: Column) -> Column:
         hashes = F.slice("_hash", w["a"], w["b"] - w["a"] + 1)
         return F.struct(F.get("_pos", w["a"] - 1).alias("start"), F.get("_pos", w["b"] - 1).alias("end"),
-                        F.xxhash64(hashes).alias("key"), F.array_min(hashes).alias("mark"))
+                        F.xxhash64(hashes).alias("key"), F.array_min(hashes).alias("mark"),
+                        (w["a"] + F.array_position(hashes, F.array_min(hashes))).alias("place"))
 
     # A plain explode would get a filter on its array, which computes all windows once more.
     return found.select("_id", "_doc", F.explode_outer(F.transform("_spans", window)).alias("w")).where(
-        "w is not null").select("_id", "_doc", "w.*")
+        "w is not null").select("_id", "_doc", "w.*").withColumn("place", F.xxhash64("_id", "_doc", "place"))
+
+
+def repeated_marks(windows: DataFrame) -> DataFrame:
+    """Fingerprints that lie at two places or more."""
+    places = windows.groupBy("mark").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return places.where("first != last").select("mark")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -68,8 +77,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     an earlier line of the same document.
     """
     windows = saved(passage_windows(docs, min_words))
-    common = windows.groupBy("mark").count().where("count > 1").select("mark")
-    places = join_salted(windows, common, ["mark"], F.col("_doc")).drop("mark")
+    places = join_salted(windows, repeated_marks(windows), ["mark"], F.col("_doc")).drop("mark", "place")
     first = places.groupBy("key").agg(
         F.min(F.struct("_id", "_doc", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = join_salted(places, first.drop("n"), ["key"], F.col("_doc"))

@@ -8,7 +8,7 @@ import pytest
 
 from aridlake.llm import near_dedup
 from aridlake.llm.exact_dedup import exact_duplicates
-from aridlake.llm.line_dedup import remove_repeated_passages
+from aridlake.llm.line_dedup import passage_windows, remove_repeated_passages, repeated_marks
 from aridlake.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -137,3 +137,13 @@ def test_repeated_passages_match_brute_force(spark):
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, drop_near_duplicates, remove_repeated_passages])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_repeated_fingerprints_are_followed_up(spark):
+    texts = ["\n".join(" ".join(words(100 * i + j, 8)) for j in range(40)) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id bigint, _text string").selectExpr("*", "_id _doc")
+    windows = passage_windows(docs, 50)
+    assert windows.count() > 900 and repeated_marks(windows).count() == 0
+    shared = docs.unionByName(docs.where("_id = 3").selectExpr("99 _id", "_text", "99 _doc"))
+    marked = passage_windows(shared, 50)
+    assert {r._id for r in marked.join(repeated_marks(marked), "mark").collect()} == {3, 99}
