@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,11 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 """How the byte-level vocabulary splits text before merging."""
 
 END_OF_TEXT = "<|endoftext|>"
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+"""White space too long for the pattern, whose look-ahead keeps every character of it in memory."""
+
 
 def difference(sizes: list[int], bins: int) -> list[list[int]]:
     """Split the numbers ``sizes`` into ``bins`` lists of indexes with nearly equal sums.
@@ -67,21 +70,37 @@ def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 @cache
-def read_encoding(path: str) -> tiktoken.Encoding:
+def read_encoding(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The byte-level vocabulary of a ``.tiktoken`` file (token bytes in base64, and id), with end of text."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode(text: str, path: str) -> np.ndarray:
+    """Token ids of a whole text with the vocabulary at ``path``.
+
+    The pattern makes one piece of white space, up to its last character if ordinary
+    text follows. Very long white space is cut there first and merged on its own.
+    """
+    parts, done = [], 0
+    for gap in LONG_GAP.finditer(text):
+        ends = gap.end() == len(text) or text.startswith(END_OF_TEXT, gap.end())
+        end = gap.end() if ends else gap.end() - 1
+        parts += [read_encoding(path).encode_to_numpy(text[done:gap.start()], allowed_special="all"),
+                  read_encoding(path, r"(?s).+").encode_to_numpy(text[gap.start():end], disallowed_special=())]
+        done = end
+    parts.append(read_encoding(path).encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(parts).astype("<u4")
+
+
 FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
 def _pack(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, capacity: int, piece: int,
           group: int) -> Iterator[pa.RecordBatch]:
     """Pieces of the documents in ``batches`` (columns doc_id, text), sequence by sequence."""
-    encoding = read_encoding(ranks_path)
     end = np.array([end_id], "<u4")
     room = group * (capacity - capacity // 256)
     sequence = (TaskContext.get().partitionId() << 33) - 1
@@ -106,7 +125,7 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, capac
     for batch in batches:
         id_type = batch.schema.field("doc_id").type
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.concatenate([encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), end])
+            ids = np.concatenate([encode(text.as_py() or "", ranks_path), end])
             full = len(ids) // capacity * capacity
             for begin in range(0, full, capacity * group):
                 stop = min(full, begin + capacity * group)

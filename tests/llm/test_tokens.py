@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aridlake.llm import packing
 from aridlake.llm.packing import fill_windows, pack_documents
 from aridlake.llm.token_counts import fitting_chars, prefix_token_counts, total_tokens
 
@@ -30,6 +31,14 @@ def test_windows_hold_every_number_once():
         assert all(sum(sizes[i] for i in w) <= 100 for w in windows)
 
 
+def test_very_long_white_space_gives_the_ids_of_the_library():
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    for gap in (" ", "\n", "\t", "\r\n", "\u3000"):
+        for text in (gap * 1_000_000, f"a b{gap * 1_000_000}c", f"{gap * 600_000}'s{gap * 600_000}<|endoftext|> x"):
+            ids = packing.encode(text, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_give_the_ids_back(spark):
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
