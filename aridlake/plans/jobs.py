@@ -26,7 +26,9 @@ from aridlake.operators import reports as R
 from aridlake.operators import timeseries as TS
 from aridlake.operators.ingest import clean_readings, current_station_versions, normalise_notifications
 from aridlake.operators.joins import lookup_join
+from aridlake.plans import catalog as CA
 from aridlake.plans import csv_load as CL
+from aridlake.plans import summaries as SU
 from aridlake.plans import update as U
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
@@ -35,6 +37,7 @@ from aridlake.plans.tables import (load_if_empty, merge_stations, overwrite_tabl
 from aridlake.session import run_folder
 from aridlake.sources import exports as E
 from aridlake.sources.storage import VersionedTable
+from aridlake.sources.table_set import TableSet
 
 # ----------------------------------------------------------------------------- ingest
 
@@ -432,6 +435,13 @@ def zone_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return RD.zone_quantiles(star.reading_values, star.current)
 
 
+def rolling_zone_summaries(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Readings, stations and temperature quantiles of the last ``days`` dates, per zone and date."""
+    tables = TableSet(spark, run_folder(spark, "summaries"))
+    SU.renew_summaries(tables, Star(spark, data_dir).feeds)
+    return SU.rolling_summaries(tables.read(SU.TABLE), days)
+
+
 def readings_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Fixed-size uniform sample of clean readings."""
     return RD.sample(Star(spark, data_dir).reading_values, n, seed)
@@ -545,6 +555,13 @@ def warehouse_update(spark: SparkSession, data_dir: str, cutoff=None) -> DataFra
     return U.warehouse_update(spark, data_dir, root)
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, open its tables to SQL by name and profile all of their columns."""
+    root = run_folder(spark, "warehouse")
+    W.warehouse_load(spark, data_dir, root)
+    return CA.profile(spark, CA.open_views(W.Warehouse(spark, root)))
+
+
 def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice into the same warehouse and compare every table."""
     return W.warehouse_reload(spark, data_dir, run_folder(spark, "warehouse"))

@@ -8,7 +8,9 @@ import uuid
 from aridlake.operators import ingest as I
 from aridlake.operators import readings as RD
 from aridlake.session import shared_root
+from aridlake.sources.table_set import TableSet
 from aridlake.streaming import feeds as S
+from aridlake.streaming import silence
 
 SCHEMA = ("st_id long, reading_ts timestamp_ntz, temp_c double, hum_pct double, "
           "wind_speed double, received_at timestamp_ntz, source_file string")
@@ -78,3 +80,23 @@ def test_heat_alert_is_logged_once_even_after_it_was_taken_back(spark):
         assert len(alerts) == (i != 1)
     assert alerts[0].first_ts == hot + late
     assert [r.batch_id for r in spark.read.parquet(f"{state}/heat_alert_events").collect()] == [0]
+
+
+def test_silence_alarms_are_raised_once_and_withdrawn(spark):
+    start, hour = dt.datetime(2024, 7, 1), dt.timedelta(hours=1)
+    row = lambda station, h: (station, start + h * hour, 20.0, 1.0, 1.0, start + h * hour, "f")
+    registry = spark.createDataFrame([(1,), (2,), (3,)], "station_id long")
+    parts = [[row(1, 0), row(1, 24), row(2, 0), row(7, 900)], [row(1, 49), row(1, 49)], [row(1, 30), row(2, 10), row(3, 70)],
+             [row(1, 49), row(2, 70), (3, None, 1.0, 1.0, 1.0, start, "f")]]
+    at = lambda h: start + h * hour
+    expected = [
+        [], [(1, at(24), at(48), at(49)), (2, at(0), at(24), None)], [(2, at(10), at(34), None)], [(2, at(10), at(34), at(70))]]
+    landing, state = f"{shared_root(spark)}/tests/{uuid.uuid4().hex}", f"{shared_root(spark)}/tests/{uuid.uuid4().hex}"
+    for i, rows in enumerate(parts):
+        # Every call goes on where the one before stopped.
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/part{i}")
+        assert sorted(map(tuple, silence.station_silence_alarms(spark, landing, registry, state).collect())) == expected[i]
+    events = TableSet(spark, f"{state}/silence").read("alarm_events").collect()
+    assert sorted((r.batch, r.st_id, r.silent_from, r.op) for r in events) == [
+        (1, 1, at(24), "insert"), (1, 2, at(0), "insert"), (2, 1, at(24), "delete"), (2, 2, at(0), "delete"),
+        (2, 2, at(10), "insert"), (3, 2, at(10), "update")]
