@@ -94,6 +94,8 @@ def load_violations(star: Star, run_id: str) -> DataFrame:
     fact, day = "fait_releves_climatiques", ["station_id", "obs_date"]
     parts = [_audit_rows(run_id, fact, Q.day_violations(star.observations_kept.clean), day, "rule", "value"),
              _audit_rows(run_id, fact, star.observations.quarantine, day, "reason"),
+             _audit_rows(run_id, "dim_temps", Q.calendar_violations(star.calendar), ["date_complete"], "rule", "value"),
+             _audit_rows(run_id, "dim_alerte", Q.alert_violations(star.alert_dim), ["id_alerte"], "rule", "value"),
              _audit_rows(run_id, "dim_station", star.stations.quarantine, ["station_id"], "reason"),
              _audit_rows(run_id, "dim_region", star.regions.quarantine, ["id_region"], "reason")]
     return reduce(DataFrame.unionByName, parts)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from aridlake.operators import dimensions as D
 from aridlake.operators import reports as R
 from aridlake.plans import warehouse as W
 from aridlake.plans.star import Star
+from aridlake.schemas import FEEDS
 from aridlake.session import shared_root
 from aridlake.sources import exports as E
 from aridlake.sources.storage import VersionedTable
@@ -253,3 +256,31 @@ def test_audit_log_keeps_earlier_runs(spark, sf0001):
     n = first.count()
     assert n == first.dropDuplicates(["table_name", "station_id", "obs_date", "rule"]).count() > 0
     assert W.audit_log(spark, sf0001, root).count() == n == first.count()
+
+
+def test_calendar_and_alert_rules(spark):
+    calendar = D.calendar_dimension(spark, dt.date(1999, 12, 31), dt.date(2000, 1, 2))
+    assert [tuple(r) for r in W.Q.calendar_violations(calendar).collect()] == [
+        (dt.date(1999, 12, 31), "annee_range", "1999")]
+    alerts = D.alert_dimension(spark)
+    assert W.Q.alert_violations(alerts).count() == 0
+    odd = alerts.limit(1).withColumns({"niveau_urgence": F.lit(4), "code_couleur": F.lit("BLUE")})
+    assert {r.rule for r in W.Q.alert_violations(odd).collect()} == {"code_couleur_list", "niveau_urgence_range"}
+
+
+def test_a_grade_that_changes_alone_is_stored_but_not_returned(spark):
+    # Made up: one station with two days, each submitted again later; one new grade, one new rain.
+    day, first, later = dt.date(2024, 5, 1), dt.datetime(2024, 5, 3), dt.datetime(2024, 6, 3)
+    row = lambda d, rain, grade, at: (1, day + dt.timedelta(days=d), 30.0, 10.0, 20.0, 50.0, rain, 5.0, None, 4.0, grade, "s", at)
+    rows = [row(0, 0.0, "Bonne", first), row(1, 0.0, "Bonne", first), row(0, 0.0, "Faible", later), row(1, 3.0, "Bonne", later)]
+    station = (1, "STN", "n", "v", "Haouz", 1, "Digital", 30.0, -5.0, None, True, first)
+    feeds = {"daily_observations": rows, "station_registry": [station], "rain_notifications": [],
+             "zone_regions": [(1, "Haouz", "r", 1.0, 1, "c", "Faible")]}
+    folder = _folder(spark, "feeds")
+    for name, content in feeds.items():
+        spark.createDataFrame(content, FEEDS[name]).write.parquet(f"{folder}/{name}.parquet")
+    star, table = Star(spark, folder), VersionedTable(spark, _folder(spark, "fact"))
+    W.store_facts_as_of(spark, star, first, table)
+    changes = W.fact_merge_resubmissions(spark, star, table).collect()
+    assert [(r.obs_date.day, r.op, float(r.precipitations_jour)) for r in changes] == [(2, "update", 3.0)]
+    assert {r.obs_date.day: r.qualite_donnee for r in table.read().collect()} == {1: "Faible", 2: "Bonne"}
