@@ -20,6 +20,7 @@ from aridlake.operators import dimensions as D
 from aridlake.operators import facts as FA
 from aridlake.operators import forecast as FC
 from aridlake.operators import history as H
+from aridlake.operators import neighbours as NB
 from aridlake.operators import quality as Q
 from aridlake.operators import readings as RD
 from aridlake.operators import reports as R
@@ -511,6 +512,20 @@ def alert_lead_time(spark: SparkSession, data_dir: str, lookback: int = 7) -> Da
     return TS.first_alerts(episodes, rain.unionByName(heat), lookback)
 
 
+def sensor_drift(spark: SparkSession, data_dir: str, min_days: int = 30) -> DataFrame:
+    """When each station's temperatures shifted most against its five nearest neighbours'."""
+    star = Star(spark, data_dir)
+    path = run_folder(spark, "hourly_temperatures")
+    NB.hourly_temperatures(star.reading_values).write.parquet(path)
+    return NB.sensor_drift(spark.read.parquet(path), NB.nearest_stations(star.current), min_days)
+
+
+def regional_heat_events(spark: SparkSession, data_dir: str, max_km: float = 100) -> DataFrame:
+    """Hot days of stations near each other, joined into regional events."""
+    star = Star(spark, data_dir)
+    return NB.regional_heat_events(RD.heat_alerts(star.reading_values), star.current, max_km)
+
+
 def replace_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-range maximum temperatures replaced by the prior seven-day mean."""
     return TS.replace_outliers(Star(spark, data_dir).observations_kept.clean)
