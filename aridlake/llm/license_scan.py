@@ -106,18 +106,38 @@ def train_license_model(background: list[str], steps: int = 300, wrong_accepts:
 
 
 def _literal(rows, kind: str) -> Column:
-    """Lists of numbers as one constant array of arrays."""
-    text = ";".join(",".join(f"{x:g}" if kind == "double" else str(x) for x in row) for row in rows)
-    return F.transform(F.split(F.lit(text), ";"), lambda row: F.split(row, ",").cast(f"array<{kind}>"))
+    """Lists of numbers as one constant array of arrays, which Spark reads once and not per row."""
+    texts = [",".join(f"{x:g}" if kind == "double" else str(x) for x in row) for row in rows]
+    return F.array(*[F.split(F.lit(text), ",").cast(f"array<{kind}>") for text in texts])
 
 
-def paragraphs(text: Column) -> Column:
-    """The lines of a text."""
-    return F.split(text, "\n")
+MARKS = r"^\s*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)(?=\s|$))?\s*|\s*(?:\*+/|-->)?\s*$"
+"""Comment marks and white space at both ends of a line."""
+
+WRAPPED = (40, 120)
+"""Characters of a line that the next one may continue."""
 
 
-def has_cue(text: Column) -> Column:
-    """Whether a text can hold a notice at all: every template has one of the cues."""
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text: ``line`` (number of the first one, from 0) and ``text``.
+
+    Wrapped lines are joined with a space, without comment marks. A paragraph ends
+    at an empty line, where a line ends with a sentence, and after a line that is too short or
+    too long to be a wrapped one.
+    """
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, MARKS, ""))
+    ends = F.filter(F.transform(lines, lambda line, i: F.when(
+        line.rlike(r"[.!?]$") | ~F.length(line).between(*WRAPPED), i + 1)), lambda i: i.isNotNull())
+    ends = F.array_distinct(F.concat(F.array(F.lit(0)), ends, F.array(F.size(lines))))
+    split = F.struct(lines.alias("lines"), F.arrays_zip(ends.alias("a"), F.slice(ends, 2, F.size(ends)).alias("b")).alias("spans"))
+    found = F.transform(F.array(split), lambda x: F.transform(
+        F.filter(x["spans"], lambda p: p["b"].isNotNull()), lambda p: F.struct(
+            p["a"].alias("line"), F.array_join(F.slice(x["lines"], p["a"] + 1, p["b"] - p["a"]), " ").alias("text"))))
+    return F.filter(F.get(found, F.lit(0)), lambda p: p["text"] != "")
+
+
+def names_licence(text: Column) -> Column:
+    """Whether a text has a word that licence notices use."""
     low, found = F.lower(text), text.rlike(NAME_CUES)
     for cue in CUES:
         found = found | low.contains(cue)
@@ -125,14 +145,17 @@ def has_cue(text: Column) -> Column:
 
 
 def sample_background(docs: DataFrame, text_col: str = "text", rows: int = 1000) -> list[str]:
-    """Up to ``rows`` ordinary paragraphs from documents with a cue, those with the smallest hashes.
+    """Up to ``rows`` ordinary paragraphs, each from another document.
 
-    Paragraphs of more than 2,000 characters are not among them, which bounds
-    what the driver receives.
+    Documents are drawn by hash, about four for each paragraph wanted, before anything is sorted.
+    Paragraphs have 20 to 2,000 characters, which bounds what the driver receives.
     """
-    lines = docs.where(has_cue(F.col(text_col))).select(F.explode(paragraphs(F.col(text_col))).alias("line"))
-    plain = lines.where(~has_cue(F.col("line")) & F.length("line").between(20, 2000))
-    return [r.line for r in plain.orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
+    share = min(1.0, 4 * rows / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
+    plain = F.filter(paragraphs(F.col(text_col)), lambda p: F.length(p["text"]).between(20, 2000) & ~names_licence(p["text"]))
+    first = drawn.select(F.array_min(F.transform(plain, lambda p: F.struct(
+        F.xxhash64(p["text"]).alias("hash"), p["text"].alias("text")))).alias("p")).where("p is not null").select("p.*")
+    return [r.text for r in first.distinct().orderBy("hash", "text").limit(rows).collect()]
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: str = "doc_id",
@@ -153,9 +176,17 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
     bias = F.split(F.lit(",".join(f"{x:g}" for x in model.bias)), ",").cast("array<double>")
     names = F.array(*map(F.lit, model.families))
 
-    lines = F.transform(paragraphs(F.col(text_col)), lambda t, i: F.struct(i.alias("line"), t.alias("text")))
-    cued = F.transform(F.filter(lines, lambda x: has_cue(x["text"])), lambda x: F.struct(
-        x["line"].alias("line"), x["text"].alias("text"), _ngrams(x["text"]).alias("grams")))
+    # No paragraph can reach a probability of 0.5 whose grams, each taken for the family that it
+    # speaks for most, do not outweigh ordinary text. This spares nearly all the scoring.
+    ahead = (model.weights[:, :-1] - model.weights[:, -1:]).max(axis=1)
+    most, head_start = F.get(_literal([ahead], "double"), F.lit(0)), float((model.bias[:-1] - model.bias[-1]).max())
+
+    def can_pass(x: Column) -> Column:
+        best = F.aggregate(x["grams"], F.lit(0.0), lambda a, g: a + F.get(most, (g % BUCKETS).cast("int")))
+        return best + head_start * F.sqrt(F.size(x["grams"])) >= -0.01
+
+    likely = F.filter(F.transform(paragraphs(F.col(text_col)), lambda x: F.struct(
+        x["line"].alias("line"), x["text"].alias("text"), _ngrams(x["text"]).alias("grams"))), can_pass)
 
     def scored(x: Column) -> Column:
         grams = x["grams"]
@@ -173,9 +204,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
         return F.struct(x["line"].alias("line"), F.when(shared >= overlap, F.get(names, k)).otherwise("unknown").alias("family"),
                         (1 / total).alias("probability"), shared.alias("overlap"), x["text"].alias("text"))
 
-    # Only documents with a cue come to the costly part.
-    notices = F.when(has_cue(F.col(text_col)), F.filter(
-        F.transform(F.transform(cued, scored), judged), lambda x: x["probability"] >= model.accept))
+    notices = F.filter(F.transform(F.transform(likely, scored), judged), lambda x: x["probability"] >= model.accept)
     found = docs.select(F.col(id_col).alias("doc_id"), notices.alias("notices"))
     none = F.from_json(F.lit("[]"), found.schema["notices"].dataType)
     return found.select("doc_id", F.coalesce(F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["family"]))),

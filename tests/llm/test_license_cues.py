@@ -1,13 +1,13 @@
-"""Which lines the licence classifier gets to see."""
+"""Which paragraphs cannot serve as examples of ordinary text."""
 
 from pyspark.sql import functions as F
 
-from aridlake.llm.license_scan import has_cue
+from aridlake.llm.license_scan import names_licence
 from aridlake.llm.license_texts import FRAMES, NAMES, NOTICES
 
 
 def test_every_notice_has_a_cue(spark):
     texts = [frame.format(name) for frame in FRAMES for names in NAMES.values() for name in names]
     rows = spark.createDataFrame([(text,) for text in [*texts, *NOTICES.values()]], "text string")
-    assert [r.text for r in rows.where(~has_cue(F.col("text"))).collect()] == []
-    assert spark.createDataFrame([("Wir kommen mit dem Zug.",)], "text string").where(has_cue(F.col("text"))).isEmpty()
+    assert [r.text for r in rows.where(~names_licence(F.col("text"))).collect()] == []
+    assert spark.createDataFrame([("Wir kommen mit dem Zug.",)], "text string").where(names_licence(F.col("text"))).isEmpty()

@@ -1,9 +1,13 @@
 """Licence scan, language identification and quality rules."""
 
 import random
+import textwrap
+
+import numpy as np
 
 from aridlake.llm.language_id import fit_languages, identify_languages
-from aridlake.llm.license_scan import scan_licenses, train_license_model
+from aridlake.llm.license_scan import BUCKETS, _features, scan_licenses, train_license_model
+from aridlake.llm.license_texts import FRAMES, NAMES, NOTICES
 from aridlake.llm.quality_rules import binomial_tail, choose_cutoff, judge_quality, keep_good, text_counts
 
 DOCS = "doc_id long, text string, lang string, kept string"
@@ -22,6 +26,32 @@ def test_licence_notices_are_found(spark):
     assert scan_licenses(docs.limit(0), model).count() == 0
 
 
+def test_wrapped_and_commented_notices_are_one_notice(spark):
+    model = train_license_model(["The harvest was good this year.", "We walked along the river for hours."] * 20)
+    rows = [(family, "int x;\n\n" + "\n".join(mark + line for line in textwrap.wrap(text, width)) + "\n\nimport os")
+            for family, text in NOTICES.items() for mark in ("", "# ", " * ", "// ") for width in (60, 78)]
+    found = scan_licenses(spark.createDataFrame(rows + rows[:1], "doc_id string, text string"), model).collect()
+    assert len(found) == len(rows) + 1
+    assert [r for r in found if [(n.line, n.family) for n in r.notices] != [(2, r.doc_id)]] == []
+
+
+def test_no_notice_is_ruled_out_before_scoring(spark):
+    """The quick test of a paragraph spares work only: every accepted example comes through."""
+    model = train_license_model(["The harvest was good this year."] * 20)
+    texts = [frame.format(name) for frame in FRAMES for names in NAMES.values() for name in names]
+    texts.append("Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                 "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.")
+    accepted = set()
+    for text in texts:
+        grams = _features(text)
+        z = model.weights[np.array(grams) % BUCKETS].sum(axis=0) / np.sqrt(len(grams)) + model.bias
+        if np.exp(z[:-1].max()) / np.exp(z).sum() >= model.accept + 1e-3:
+            accepted.add(text)
+    docs = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = {r.doc_id for r in scan_licenses(docs, model).collect() if r.notices}
+    assert texts[-1] in accepted and accepted <= found
+
+
 def test_languages_are_told_apart(spark):
     dice = random.Random(1)
     parts = {"aa": ["tion", "the", "ing", "wh"], "bb": ["ung", "sch", "ä", "keit"]}
