@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document, in training order."""
     plan = mix_sources(_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "source", "size", "source_size", "target", "taken", "positions").orderBy(
-        F.get("positions", F.lit(0)).asc_nulls_last())
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

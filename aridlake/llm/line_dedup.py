@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aridlake.llm.text import join_salted, saved, word_count
+from aridlake.llm.text import join_salted, lets_through, saved, word_count
 
 
 def _shortest_run(words: Column, min_words: int) -> Column:
@@ -87,6 +87,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.collect_list(F.struct(begin.alias("start"), "end")).alias("ranges"))
 
 
+@lets_through("_id", "_doc", "_text", "_found_id", "_found_doc", "_whole", "ranges")
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = 50) -> DataFrame:
     """Delete every passage of ``min_words`` words or more that occurred before.

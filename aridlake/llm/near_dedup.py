@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aridlake.llm.text import WORD, join_salted, saved
+from aridlake.llm.text import WORD, join_salted, lets_through, saved
 
 PLACES, BANDS = 80, 20
 """Places of a signature, and the bands they form: 0.8 similar texts share none once in 38,000 times."""
@@ -319,6 +319,7 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
         "doc_id", "class_id", "class_size", "node", "first_node").unionByName(alone)
 
 
+@lets_through("_node")
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each class, the one with the smallest id.
 

@@ -137,7 +137,8 @@ def fit_cutoffs(counted: DataFrame, labels: DataFrame, id_col: str = "doc_id", l
     enough = math.log(error / len(MEASURES) / (max_languages + 1)) / math.log1p(-share)
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(
         F.col(id_col).alias("_id")).agg((F.min(label_col) == 1).alias("good"))
-    labelled = counted.where(~base_failed()).join(known, F.col(id_col) == F.col("_id"))
+    counts = counted.select(id_col, language_col, *COUNTS)
+    labelled = counts.where(~base_failed()).join(known, F.col(id_col) == F.col("_id"))
     steps = F.array(*[F.struct(F.lit(rule).alias("rule"), _first_exceeded(measure).alias("step"))
                       for rule, measure in MEASURES.items()])
     per_step = saved(labelled.select(F.col(language_col).alias("language"), "good", F.explode(steps).alias("s"))

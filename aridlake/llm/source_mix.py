@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aridlake.llm.text import saved, word_count
+from aridlake.llm.text import lets_through, saved, word_count
 
 SCHEDULES = ([(0.0, 3.0), (1.0, 3.0)], [(0.0, 0.0), (1.0, 2.0)], [(0.0, 3.0), (1.0, 1.0)])
 """Knots (time, weight) of the default schedules: steady at 3, rising with mean 1, falling with mean 2."""
@@ -78,6 +78,7 @@ def _when_seen(demand: Column) -> Column:
     return F.when(speed > 0, piece["start"] + 2 * rest / speed).otherwise(piece["start"])
 
 
+@lets_through("_key", "_order", "_chunk", "_words", "_start", "_weight", "_pieces", "_before", "_parts")
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 schedules=SCHEDULES, share: float = 1.5, max_repeats: int = 2, whole: bool = False,
                 chunks: int = 4096) -> DataFrame:
@@ -135,6 +136,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.lit(1.0), _when_seen(F.least(share_done(p), F.lit(1.0)) * F.col("_weight")))).alias("positions"))
 
 
+@lets_through("_position")
 def training_sequence(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves, sorted by training position.
 

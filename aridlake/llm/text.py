@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +39,21 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: list[str], spread: Col
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lets_through(*helpers: str) -> Callable:
+    """For operators that return the columns of ``docs`` and use ``helpers`` as names of their own.
+
+    Columns of ``docs`` with such a name, in any case, are called differently while the operator runs.
+    """
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            aside = {c: f"_own_column_{i}" for i, c in enumerate(docs.columns) if c.lower() in helpers}
+            if not aside:
+                return operator(docs, *args, **options)
+            named = lambda x: aside.get(x, x) if isinstance(x, str) else x
+            found = operator(docs.withColumnsRenamed(aside), *map(named, args), **{k: named(v) for k, v in options.items()})
+            return found.withColumnsRenamed({new: old for old, new in aside.items()})
+        return run
+    return decorate
