@@ -111,8 +111,8 @@ def _literal(rows, kind: str) -> Column:
     return F.array(*[F.split(F.lit(text), ",").cast(f"array<{kind}>") for text in texts])
 
 
-MARKS = r"^\s*(?:(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)(?=\s|$))?\s*|\s*(?:\*+/|-->)?\s*$"
-"""Comment marks and white space at both ends of a line."""
+MARKS = r"^(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)(?:\s+|$)"
+"""Comment marks at the start of a line."""
 
 WRAPPED = (40, 120)
 """Characters of a line that the next one may continue."""
@@ -125,9 +125,9 @@ def paragraphs(text: Column) -> Column:
     at an empty line, where a line ends with a sentence, and after a line that is too short or
     too long to be a wrapped one.
     """
-    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, MARKS, ""))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(F.btrim(line, F.lit(" \t\r")), MARKS, ""))
     ends = F.filter(F.transform(lines, lambda line, i: F.when(
-        line.rlike(r"[.!?]$") | ~F.length(line).between(*WRAPPED), i + 1)), lambda i: i.isNotNull())
+        F.substring(line, -1, 1).isin(".", "!", "?") | ~F.length(line).between(*WRAPPED), i + 1)), lambda i: i.isNotNull())
     ends = F.array_distinct(F.concat(F.array(F.lit(0)), ends, F.array(F.size(lines))))
     split = F.struct(lines.alias("lines"), F.arrays_zip(ends.alias("a"), F.slice(ends, 2, F.size(ends)).alias("b")).alias("spans"))
     found = F.transform(F.array(split), lambda x: F.transform(
@@ -137,7 +137,7 @@ def paragraphs(text: Column) -> Column:
 
 
 def names_licence(text: Column) -> Column:
-    """Whether a text has a word that licence notices use."""
+    """Whether a text has a word that licence notices use; every example of a licence has one."""
     low, found = F.lower(text), text.rlike(NAME_CUES)
     for cue in CUES:
         found = found | low.contains(cue)
@@ -204,7 +204,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, id_col: st
         return F.struct(x["line"].alias("line"), F.when(shared >= overlap, F.get(names, k)).otherwise("unknown").alias("family"),
                         (1 / total).alias("probability"), shared.alias("overlap"), x["text"].alias("text"))
 
-    notices = F.filter(F.transform(F.transform(likely, scored), judged), lambda x: x["probability"] >= model.accept)
+    # Only documents with a word of some notice come to the costly part.
+    notices = F.when(names_licence(F.col(text_col)), F.filter(
+        F.transform(F.transform(likely, scored), judged), lambda x: x["probability"] >= model.accept))
     found = docs.select(F.col(id_col).alias("doc_id"), notices.alias("notices"))
     none = F.from_json(F.lit("[]"), found.schema["notices"].dataType)
     return found.select("doc_id", F.coalesce(F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["family"]))),

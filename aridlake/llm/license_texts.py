@@ -68,11 +68,13 @@ OTHER = [
 """Sentences that speak of licences or rights and name no family."""
 
 CUES = ["licen", "copyright", "permi", "public domain", "redistribut", "gpl", "apache", "creative commons", "mozilla",
-        "the mit", "under mit"]
+        "the mit", "under mit", "warrant", "applicable law", "software", "neighboring", "version", "conditions",
+        "sublicen", "as is", "merge, publish", "granted", "gnu "]
 """Parts of notices and names, in lower case."""
 
 NAME_CUES = r"\b(?:MIT|(?i:cc[ -]by|cc0|mpl|bsd))\b"
 """Short names, as whole words; "mit" is a common word in some languages.
 
-Every name in its frame and every notice holds one of these or of ``CUES``.
+Every name in its frame, every notice and every part of one that serves as an example holds one of
+these or of ``CUES``.
 """
