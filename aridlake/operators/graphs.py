@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aridlake.session import shared_root
+from aridlake.session import run_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept as a table below the shared checkpoint folder.
+
+    Spark sizes a stored table by its files. ``checkpoint()`` would keep the estimate
+    of the plan instead, the product of all joined tables; where each step joins the
+    one before, that number grows until planning takes all memory.
+    """
+    path = run_folder(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+from aridlake.operators.graphs import saved
 from aridlake.operators.neighbours import nearest_stations, regional_heat_events, sensor_drift
 
 PLACES = "station_id long, latitude double, longitude double, zone_geo string"
@@ -73,3 +74,12 @@ def test_heat_events_match_brute_force(spark):
     stations = spark.createDataFrame([(i, *p, f"z{i % 3}") for i, p in spots.items()] + [(900, None, None, "z")], PLACES)
     assert {tuple(r) for r in regional_heat_events(alerts, stations).collect()} == expected
     assert regional_heat_events(alerts.limit(0), stations).count() == 0
+
+
+def test_saved_steps_are_sized_by_their_rows(spark):
+    step = spark.range(50).transform(saved)
+    for _ in range(8):
+        step = step.join(step.select("id"), "id").transform(saved)
+    assert step.count() == 50
+    assert int(str(step._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
+    assert spark.range(0).transform(saved).isEmpty()
