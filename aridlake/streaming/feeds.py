@@ -67,19 +67,18 @@ READING_ORDER = ["received_at", "temp_c", "hum_pct", "wind_speed"]
 READING_PARTS = ["period", "bucket"]
 
 
-def _merge_readings(batch: DataFrame, registry: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """Merge a batch into the clean readings table; returns the touched partitions."""
-    ing = I.readings_ingest(batch, registry)
+def _merge_readings(batch: DataFrame, registry: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into the clean readings table; returns the touched partitions and all their readings.
+
+    Versions of a reading are settled while merging, so each row of a batch is shuffled once.
+    """
+    ing = I.usable_readings(batch, registry)
     _quarantine(ing.quarantine, f"{state}/readings_quarantine", batch_id)
     clean = ing.clean.withColumns({"period": F.date_format("reading_ts", PERIOD_FORMAT),
                                    "bucket": _bucket("st_id", F.to_date("reading_ts"))})
-    upsert(clean, f"{state}/readings_clean", ["st_id", "reading_ts"], READING_ORDER, READING_PARTS)
-    return clean.select(*READING_PARTS).distinct()
-
-
-def _touched_readings(spark: SparkSession, state: str, touched: DataFrame) -> DataFrame:
-    clean = spark.read.parquet(f"{state}/readings_clean")
-    return lookup_join(clean, touched, READING_PARTS, "left_semi")
+    merged = upsert(clean, f"{state}/readings_clean", ["st_id", "reading_ts"], READING_ORDER, READING_PARTS,
+                    together=["st_id", *READING_PARTS])
+    return merged.select(*READING_PARTS).distinct(), merged
 
 
 def readings_daily_rollup(spark: SparkSession, landing: str, registry: DataFrame, state: str,
@@ -93,8 +92,8 @@ def readings_daily_rollup(spark: SparkSession, landing: str, registry: DataFrame
     out = f"{state}/readings_daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_readings(batch, registry, state, batch_id)
-        rows = RD.daily_rollup(_touched_readings(spark, state, touched)).withColumns({
+        touched, readings = _merge_readings(batch, registry, state, batch_id)
+        rows = RD.daily_rollup(readings).withColumns({
             "period": F.date_format("reading_date", PERIOD_FORMAT),
             "bucket": _bucket("st_id", F.col("reading_date"))})
         replace_partitions(rows, touched, out, READING_PARTS, "st_id")
@@ -119,8 +118,8 @@ def readings_heat_alerts(spark: SparkSession, landing: str, registry: DataFrame,
     cols = ["st_id", "reading_date", "first_ts", "peak_temp", "extreme"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_readings(batch, registry, state, batch_id)
-        rows = RD.heat_alerts(_touched_readings(spark, state, touched), threshold).withColumns({
+        touched, readings = _merge_readings(batch, registry, state, batch_id)
+        rows = RD.heat_alerts(readings, threshold).withColumns({
             "period": F.date_format("reading_date", PERIOD_FORMAT),
             "bucket": _bucket("st_id", F.col("reading_date"))})
         rows = rows.checkpoint(eager=True)

@@ -36,24 +36,31 @@ def _existing(df_like: DataFrame, path: str) -> DataFrame | None:
                         for f in df_like.schema.fields])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
     shared_root(df.sparkSession)
     stable = df.checkpoint(eager=True)
     (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    return stable
 
 
 def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str],
-           partition_cols: list[str]) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``; returns the touched partitions' rows."""
+           partition_cols: list[str], together: list[str] | None = None) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``; returns the touched partitions' rows.
+
+    ``updates`` may hold several rows per key. All rows of a key lie in one partition. With
+    ``together``, some of the keys and partition columns, rows that are equal in these are
+    merged and returned in one task, so that grouping them afterwards moves few rows.
+    """
     touched = updates.select(*partition_cols).distinct()
     old = _existing(updates, path)
     combined = updates
     if old is not None:
-        combined = lookup_join(old, touched, partition_cols, "left_semi").unionByName(updates)
-    merged = keep_latest(combined, keys, order)
-    _overwrite_partitions(merged, path, partition_cols)
-    return merged
+        combined = old.join(F.broadcast(touched), partition_cols, "left_semi").unionByName(updates)
+    if together:
+        combined = combined.repartition(*together)
+    merged = keep_latest(combined, keys + partition_cols, order)
+    return _overwrite_partitions(merged, path, partition_cols)
 
 
 def replace_partitions(rows: DataFrame, touched: DataFrame, path: str,

@@ -100,3 +100,25 @@ def test_silence_alarms_are_raised_once_and_withdrawn(spark):
     assert sorted((r.batch, r.st_id, r.silent_from, r.op) for r in events) == [
         (1, 1, at(24), "insert"), (1, 2, at(0), "insert"), (2, 1, at(24), "delete"), (2, 2, at(0), "delete"),
         (2, 2, at(10), "insert"), (3, 2, at(10), "update")]
+
+
+def test_upsert_settles_versions_and_keeps_station_days_together(spark, tmp_path):
+    """Updates with several versions per key need no de-duplication, and no station-day is spread over tasks."""
+    from pyspark.sql import functions as F
+
+    from aridlake.streaming.upsert import upsert
+    path, key = str(tmp_path / "table"), ["station", "hour"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for version in (1, 2):
+            updates = spark.range(2 * 40 * 24).select(
+                (F.col("id") % 40).alias("station"), F.expr("id div 40 % 24").alias("hour"),
+                (F.expr("id div 960") + version).alias("version"), (F.col("id") % 2).cast("string").alias("part"))
+            merged = upsert(updates, path, key, ["version"], ["part"], together=["station", "part"])
+        tasks = merged.withColumn("task", F.spark_partition_id()).groupBy("station").agg(
+            F.count_distinct("task").alias("n"), F.count("*").alias("rows"))
+        assert {(r.n, r.rows) for r in tasks.collect()} == {(1, 24)}
+        assert merged.select(F.spark_partition_id()).distinct().count() > 1
+        assert [tuple(r) for r in spark.read.parquet(path).groupBy("version").count().collect()] == [(3, 960)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
