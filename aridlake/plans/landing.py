@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aridlake.operators.ingest import Ingested, notifications_ingest, readings_ingest
-from aridlake.plans.tables import publish_ingest
+from aridlake.operators.ingest import Ingested, notifications_ingest, usable_readings
+from aridlake.plans.tables import publish_ingest, publish_readings
+from aridlake.session import run_folder
 from aridlake.sources.feeds import read_csv_feed, read_json_feed
 
 # What the source files call columns of the feeds.
@@ -30,22 +31,30 @@ def arrival_ledger(feed: str, landed: DataFrame, ingested: Ingested, arrival: st
                        (F.col("n_rows") - F.col("n_clean") - F.col("n_quarantined")).alias("n_superseded"), "n_quarantined")
 
 
+def parsed_once(rows: DataFrame, path: str) -> DataFrame:
+    """Rows of text files as a typed table at ``path``, so that later steps need not parse the files again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ingest_landing_files(spark: SparkSession, landing: str, registry: DataFrame, root: str) -> DataFrame:
     """Ingest ``landing/hourly_readings`` (CSV) and ``landing/rain_notifications`` (JSON arrays).
 
     Files may lie in any subfolders, and how rows are spread over them does not matter.
     Writes the clean readings and notifications below ``root``, with the unusable rows
     and their reason beside them, and returns the ledger of both feeds. Another run over
-    the same files writes the same tables.
+    the same files writes the same tables. Each file is parsed once, except for headers.
     """
-    readings = read_csv_feed(spark, f"{landing}/hourly_readings", "hourly_readings", READING_NAMES)
-    notes = read_json_feed(spark, f"{landing}/rain_notifications", "rain_notifications", True, NOTIFICATION_NAMES)
-    ledgers = []
-    for feed, landed, ingested, arrival, day, period in [
-            ("releves_meteo", readings, readings_ingest(readings, registry), "received_at", "reading_ts", "day"),
-            ("notifications", notes, notifications_ingest(notes, registry), "issued_at", "notif_date", "month")]:
-        path = f"{root}/{feed}"
-        clean = publish_ingest(spark, ingested, path, day, "period", period)
-        stored = Ingested(clean, spark.read.parquet(f"{path}_quarantine"))
-        ledgers.append(arrival_ledger(feed, landed, stored, arrival))
-    return ledgers[0].unionByName(ledgers[1])
+    typed = run_folder(spark, "landed")
+    readings = parsed_once(read_csv_feed(spark, f"{landing}/hourly_readings", "hourly_readings", READING_NAMES),
+                           f"{typed}/hourly_readings")
+    notes = parsed_once(read_json_feed(spark, f"{landing}/rain_notifications", "rain_notifications", True,
+                                       NOTIFICATION_NAMES), f"{typed}/rain_notifications")
+    readings_path, notes_path = f"{root}/releves_meteo", f"{root}/notifications"
+    stored = Ingested(publish_readings(spark, usable_readings(readings, registry), readings_path),
+                      spark.read.parquet(f"{readings_path}_quarantine"))
+    stored_notes = Ingested(
+        publish_ingest(spark, notifications_ingest(notes, registry), notes_path, "notif_date", "period", "month"),
+        spark.read.parquet(f"{notes_path}_quarantine"))
+    return arrival_ledger("releves_meteo", readings, stored, "received_at").unionByName(
+        arrival_ledger("notifications", notes, stored_notes, "issued_at"))

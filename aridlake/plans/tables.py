@@ -12,18 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aridlake.operators.ingest import Ingested
+from aridlake.operators.ingest import Ingested, latest_readings
 from aridlake.sources.storage import VersionedTable
 from aridlake.streaming.upsert import keep_latest
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+# Rows of one date that a task takes; dates with more are spread over several tasks.
+TASK_ROWS = 250_000
+
+
+def gather(df: DataFrame, by: str, keys: list[str], rows: int = TASK_ROWS) -> DataFrame:
+    """Bring the rows of each value of ``by`` into one task, or into several where they are more than ``rows``.
+
+    Rows that agree in ``by`` and ``keys`` lie in the same task. The new column ``_part``
+    numbers the tasks of a value. ``by`` has few values, such as dates.
+    """
+    parts = df.groupBy(F.col(by).alias("_by")).agg(F.ceil(F.count(F.lit(1)) / rows).alias("_parts"))
+    counted = df.join(F.broadcast(parts), F.col(by).eqNullSafe(F.col("_by")))
+    return counted.withColumn("_part", F.pmod(F.xxhash64(*keys), "_parts")).drop("_by", "_parts").repartition(by, "_part")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, gathered: bool = False) -> None:
     """Replace the partitions present in ``df`` (dynamic overwrite); others are kept.
 
     Re-running over the same input rewrites the same partitions with the same
-    rows, so the table is unchanged.
+    rows, so the table is unchanged. Rows that are ``gathered`` by partition
+    are written where they lie.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    rows = df if gathered else df.hint("rebalance", partition_col)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
@@ -41,6 +58,18 @@ def publish_ingest(spark: SparkSession, ingested: Ingested, path: str, date_col:
     return spark.read.parquet(path).select(*ingested.clean.columns)
 
 
+def publish_readings(spark: SparkSession, usable: Ingested, path: str) -> DataFrame:
+    """Store the latest version of each usable reading by day, and the rows set aside, like ``publish_ingest``.
+
+    All versions of a reading are of one day, so one shuffle serves both to choose and to store them.
+    """
+    days = gather(usable.clean.withColumn("period", F.to_date("reading_ts")), "period", ["st_id", "reading_ts"])
+    latest = latest_readings(days, together=("period", "_part")).drop("_part")
+    write_partitioned(latest, path, "period", gathered=True)
+    usable.quarantine.write.mode("overwrite").parquet(f"{path}_quarantine")
+    return spark.read.parquet(path).select(*usable.clean.columns)
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the stored table at ``path`` with ``df`` (a new committed version)."""
     return VersionedTable(df.sparkSession, path).publish(df)

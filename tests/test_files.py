@@ -7,9 +7,12 @@ import json
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from aridlake.plans import csv_load, jobs
 from aridlake.plans.landing import ingest_landing_files
 from aridlake.plans.star import Star
+from aridlake.plans.tables import gather
 from aridlake.plans.warehouse import Warehouse
 from aridlake.schemas import STAR_TABLES
 from aridlake.session import shared_root
@@ -99,3 +102,26 @@ def test_every_landed_row_is_accounted_for(spark):
     assert found[0][0] == [("notifications", dt.date(2024, 5, 1), 1, 1, 0, 0), ("releves_meteo", dt.date(2024, 5, 1), 3, 0, 2, 1),
                            ("releves_meteo", dt.date(2024, 5, 2), 2, 1, 0, 1)]
     assert found[0][1] == [(1, dt.datetime(2024, 5, 1, 10, 0, 0, 1), 21.5, 50.0, None, dt.datetime(2024, 5, 2, 0, 0, 0, 500000), None)]
+
+
+def test_landed_files_are_parsed_once(spark):
+    # Made up: one reading and its revision, and a notification.
+    head = "st_id,timestamp,temp_c,hum_pct,wind_speed,received_at,source_file\n"
+    row = "1,2024-05-01 10:00:00,{},,,2024-05-0{} 10:05:00,a\n"
+    landing, root = _folder(spark, "landing"), _folder(spark, "clean")
+    _write(landing, "hourly_readings/f.csv", head + row.format(20, 1) + row.format(21, 2))
+    _write(landing, "rain_notifications/f.json", '[{"date": "2024-05-01", "station_code": 1, "issued_at": "2024-05-01 09:00:00"}]')
+    ledger = ingest_landing_files(spark, landing, spark.createDataFrame([(1,)], "station_id bigint"), root)
+    _write(landing, "hourly_readings/f.csv", head)
+    assert sorted(map(tuple, ledger.collect())) == [
+        ("notifications", dt.date(2024, 5, 1), 1, 1, 0, 0), ("releves_meteo", dt.date(2024, 5, 1), 1, 0, 1, 0),
+        ("releves_meteo", dt.date(2024, 5, 2), 1, 1, 0, 0)]
+
+
+def test_large_dates_are_spread_and_versions_stay_together(spark):
+    rows = spark.range(600).selectExpr("if(id < 500, date'2024-05-01', if(id < 590, date'2024-05-02', null)) as day", "id div 2 as k")
+    found = gather(rows, "day", ["k"], 100).withColumn("task", F.spark_partition_id())
+    parts = {r.day: (r.parts, r.n) for r in found.groupBy("day").agg(
+        F.countDistinct("_part").alias("parts"), F.count("*").alias("n")).collect()}
+    assert parts == {dt.date(2024, 5, 1): (5, 500), dt.date(2024, 5, 2): (1, 90), None: (1, 10)}
+    assert found.groupBy("day", "k").agg(F.countDistinct("task").alias("n")).where("n > 1").isEmpty()
